@@ -21,7 +21,7 @@ def full_month_name(c: Column | str) -> Column:
 def month_number_from_name(year: Column | str, month_name: Column | str) -> Column:
     """First day of the month given a year and an English month name."""
     text = F.concat_ws(" ", col_of(year).cast("string"), col_of(month_name))
-    return F.try_to_date(text, F.lit("yyyy MMMM"))
+    return F.try_to_date(text, "yyyy MMMM")
 
 
 def monday_based_weekday(c: Column | str) -> Column:

@@ -23,6 +23,18 @@ def max_key(existing: DataFrame | None, key_col: str) -> int:
     return int(value or 0)
 
 
+def with_unique_keys(df: DataFrame, key_col: str, start_after: int = 0) -> DataFrame:
+    """Add ``key_col`` = unique positive longs greater than ``start_after``, in one pass.
+
+    Keys are ``start_after + 1 + monotonically_increasing_id()``: unique by
+    construction whatever the partitioning, computed inside the writing job
+    with no extra pass, but not consecutive.  Used for large tables (orders,
+    facts) where a counting pass or a checkpoint would cost a full extra
+    read or write; dimensions use :func:`with_dense_keys`.
+    """
+    return df.withColumn(key_col, (F.lit(int(start_after)) + F.lit(1) + F.monotonically_increasing_id()).cast("long"))
+
+
 def with_dense_keys(df: DataFrame, key_col: str, start_after: int = 0, stable_input: bool = False) -> DataFrame:
     """Add ``key_col`` = unique consecutive longs after ``start_after``.
 
