@@ -274,10 +274,16 @@ def curated_table_path(warehouse: str, country: str) -> str:
 
 
 def write_curated(spark: SparkSession, curated: DataFrame, warehouse: str, country: str) -> DataFrame:
-    """Replace the order-day slices this load carries in the region's curated table."""
+    """Replace the order-day slices this load carries in the region's curated table.
+
+    The rebalance hint shuffles rows by day and lets adaptive execution split
+    large days and merge small ones, so each day folder gets a few
+    well-sized files instead of one file per task.
+    """
     path = curated_table_path(warehouse, country)
     (
-        curated.write.mode("overwrite")
+        curated.hint("rebalance", "order_dt")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("order_dt")
         .parquet(path)

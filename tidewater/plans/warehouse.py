@@ -205,9 +205,13 @@ def load_fact(spark: SparkSession, orders: DataFrame, dims: dict[str, DataFrame]
     keyed = with_unique_keys(rows, "_new_pk", start).withColumn(
         "order_id_pk", F.coalesce(F.col("_old_pk"), F.col("_new_pk"))
     )
-    staged = keyed.select(*FACT_COLUMNS).checkpoint(eager=True)
+    staged = keyed.select(*FACT_COLUMNS)
+    if existing is not None:
+        # The write replaces slices of the table this plan reads, so materialise it first.
+        staged = staged.checkpoint(eager=True)
     (
-        staged.write.mode("overwrite")
+        staged.hint("rebalance", "region_id_fk", "date_id_fk")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("region_id_fk", "date_id_fk")
         .parquet(path)

@@ -77,3 +77,8 @@ def delete_own(spark: SparkSession, path: str) -> None:
 def set_modification_time(spark: SparkSession, path: str, epoch_millis: int) -> None:
     fs, jpath = _fs_and_path(spark, path)
     fs.setTimes(jpath, int(epoch_millis), -1)
+
+
+def mkdirs(spark: SparkSession, path: str) -> None:
+    fs, jpath = _fs_and_path(spark, path)
+    fs.mkdirs(jpath)
