@@ -22,3 +22,22 @@ def decimal_ratio_half_up(num: str, num_scale: int, den: str, den_scale: int, sc
     q = f"({sign} * ((2 * abs({n}) * {shift} + abs({d})) div (2 * abs({d}))))"
     unit = f"CAST('{1 / 10 ** scale:.{scale}f}' AS DECIMAL({scale + 1},{scale}))"
     return F.expr(f"CASE WHEN {d} = 0 THEN NULL ELSE CAST({q} AS DECIMAL(18,0)) * {unit} END")
+
+
+def ratio_half_up(num: str, num_scale: int, den: str, den_scale: int, places: int) -> Column:
+    """``num / den`` exactly rounded half away from zero, as a double."""
+    return decimal_ratio_half_up(num, num_scale, den, den_scale, places).cast("double")
+
+
+def avg_half_up(c: Column, scale: int, places: int) -> Column:
+    """Mean of a column with at most ``scale`` decimals, rounded half away from zero, as a double.
+
+    Averaging exact decimals avoids the binary representation error that
+    makes ``round(avg(double))`` fall on either side of a tie.
+    """
+    return F.round(F.avg(c.cast(f"decimal(18,{scale})")), places).cast("double")
+
+
+def round_half_up(c: Column, scale: int, places: int) -> Column:
+    """A value with at most ``scale`` decimals rounded half away from zero, as a double."""
+    return F.round(c.cast(f"decimal(38,{scale})"), places).cast("double")

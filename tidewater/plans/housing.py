@@ -25,6 +25,7 @@ from tidewater.functions.dates import full_month_name, month_number_from_name, y
 from tidewater.operators.cleaning import drop_incomplete
 from tidewater.operators.ranking import top_k_per_group
 from tidewater.plans.analytics import period_change_pct
+from tidewater.plans.reference_sql import ratio_half_up_sql
 from tidewater.session import read_table
 
 # Kept tracker columns and their types.
@@ -184,8 +185,7 @@ WITH c AS ({HOUSING_CLEAN_SQL}),
 m AS (SELECT strftime(strptime(period_end_yr::VARCHAR || ' ' || period_end_month, '%Y %B'), '%Y-%m') AS ym,
              sum(homes_sold) AS total FROM c GROUP BY 1),
 l AS (SELECT ym, total, lag(total) OVER (ORDER BY ym) AS prev FROM m)
-SELECT ym, CASE WHEN prev IS NULL OR prev = 0 THEN NULL
-                ELSE round((total - prev) * 100.0 / prev, 2) END::DOUBLE AS homes_sold_diff_pct FROM l
+SELECT ym, {ratio_half_up_sql("(total - prev) * 100", "prev", 0, 0, 2)} AS homes_sold_diff_pct FROM l
 """
 
 HOUSING_TOP_CITIES_PER_STATE_SQL = f"""

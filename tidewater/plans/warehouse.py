@@ -27,6 +27,7 @@ from tidewater.operators.keys import max_key, with_unique_keys
 from tidewater.operators.ranking import top_k_per_group
 from tidewater.plans import sales
 from tidewater.plans.analytics import new_product_buyers, period_change_pct
+from tidewater.plans.reference_sql import ratio_half_up_sql
 from tidewater.session import read_table, work_dir
 
 ACTIVE_FLAG = "Y"
@@ -285,7 +286,8 @@ def sales_total_usd(star: dict[str, DataFrame], from_date=None, to_date=None) ->
 
 
 def sales_by_country(star: dict[str, DataFrame], from_date=None, to_date=None) -> DataFrame:
-    f = _fact_in_range(star, from_date, to_date)
+    ranged = from_date is not None or to_date is not None
+    f = _fact_in_range(star, from_date, to_date) if ranged else star["fact"]
     regions = broadcast_if_small(star["region"].select("region_id_pk", "country"))
     j = f.join(regions, f["region_id_fk"] == regions["region_id_pk"], "inner")
     return j.groupBy("country").agg(_whole(F.sum("us_total_order_amt")).alias("sales_amt"))
@@ -457,11 +459,12 @@ def run_curated_orders(spark: SparkSession, root: str) -> DataFrame:
 # Reference SQL (DuckDB) for the dashboards, from staged rows and rates.
 # --------------------------------------------------------------------------------------
 
-_CUR = f"WITH cur AS ({sales.CURATED_ORDERS_SQL})"
+_CUR = f"WITH cur AS (SELECT * FROM ({sales.CURATED_ORDERS_SQL}) WHERE order_dt IS NOT NULL)"
+_CUR_ALL_DAYS = f"WITH cur AS ({sales.CURATED_ORDERS_SQL})"
 
 SALES_TOTAL_USD_SQL = f"{_CUR} SELECT round(sum(us_total_order_amt), 0)::DECIMAL(38,0) AS total_usd FROM cur"
 
-SALES_BY_COUNTRY_SQL = f"""{_CUR}
+SALES_BY_COUNTRY_SQL = f"""{_CUR_ALL_DAYS}
 SELECT country, round(sum(us_total_order_amt), 0)::DECIMAL(38,0) AS sales_amt FROM cur GROUP BY country
 """
 
@@ -478,8 +481,7 @@ FROM cur GROUP BY 1 ORDER BY 1
 SALES_MONTHLY_PCT_CHANGE_SQL = f"""{_CUR},
 m AS (SELECT strftime(order_dt, '%Y-%m') AS ym, sum(us_total_order_amt) AS total FROM cur GROUP BY 1),
 l AS (SELECT ym, total, lag(total) OVER (ORDER BY ym) AS prev FROM m)
-SELECT ym, CASE WHEN prev IS NULL OR prev = 0 OR total IS NULL THEN NULL
-                ELSE round((total - prev) * 100 / prev, 2) END::DOUBLE AS revenue_diff_pct FROM l
+SELECT ym, {ratio_half_up_sql("(total - prev) * 100", "prev", 8, 8, 2)} AS revenue_diff_pct FROM l
 """
 
 SALES_TOP_PRODUCTS_PER_COUNTRY_SQL = f"""{_CUR},
