@@ -86,3 +86,14 @@ def test_exchange_rates_reject_conflicting_days(spark):
     )
     with pytest.raises(Exception, match="conflicting exchange rates"):
         S.load_exchange_rates(raw).collect()
+
+
+def test_partial_region_load_keeps_other_regions(spark, sf001, tmp_path):
+    wh = str(tmp_path / "wh")
+    curated = W.curated_from_tables(spark, sf001, wh)
+    W.load_star(spark, curated.where(F.col("country") != "FR"), wh)
+    second = W.load_star(spark, curated.where(F.col("country") == "FR"), wh)
+    assert second["fact"].count() == curated.distinct().count()
+    snap = sorted(map(tuple, second["fact"].collect()))
+    third = W.load_star(spark, curated, wh)
+    assert sorted(map(tuple, third["fact"].collect())) == snap

@@ -28,7 +28,8 @@ def new_members(candidates: DataFrame, existing: DataFrame | None, natural_key:
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if fs.exists(spark, f"{path}/_SUCCESS") else None
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    return spark.read.parquet(path) if fs.has_data(spark, path) else None
 
 
 def insert_new_members(

@@ -178,9 +178,12 @@ def _resolve_keys(orders: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 def load_fact(spark: SparkSession, orders: DataFrame, dims: dict[str, DataFrame], warehouse: str) -> DataFrame:
     """Write the fact rows of this load, replacing the (region, day) slices it carries.
 
-    Rows already present in those slices keep their keys: new and existing
-    rows are paired on all their columns plus an occurrence number among
-    identical rows, and only unpaired rows draw new keys.
+    The table is partitioned by day.  A load rewrites the days it touches:
+    their new content is this load's rows plus the rows of regions the load
+    does not carry for that day.  Rows already present in the replaced slices
+    keep their keys: new and existing rows are paired on all their columns
+    plus an occurrence number among identical rows, and only unpaired rows
+    draw new keys, so rerunning a load leaves the table unchanged.
     """
     path = fact_path(warehouse)
     rows = _resolve_keys(orders, dims).select(
@@ -191,9 +194,12 @@ def load_fact(spark: SparkSession, orders: DataFrame, dims: dict[str, DataFrame]
     rows = rows.withColumn("_occ", F.row_number().over(occurrence))
     existing = read_if_exists(spark, path)
     start = max_key(existing, "order_id_pk")
+    carried = None
     if existing is not None:
         slices = rows.select("region_id_fk", "date_id_fk").distinct()
-        old = existing.join(slices, ["region_id_fk", "date_id_fk"], "left_semi")
+        touched_days = existing.join(slices.select("date_id_fk").distinct(), "date_id_fk", "left_semi")
+        carried = touched_days.join(slices, ["region_id_fk", "date_id_fk"], "left_anti").select(*FACT_COLUMNS)
+        old = touched_days.join(slices, ["region_id_fk", "date_id_fk"], "left_semi")
         old = old.withColumn("_occ", F.row_number().over(occurrence)).select(
             *[F.col(c).alias(f"_o_{c}") for c in content], F.col("_occ").alias("_o_occ"), F.col("order_id_pk").alias("_old_pk")
         )
@@ -207,14 +213,14 @@ def load_fact(spark: SparkSession, orders: DataFrame, dims: dict[str, DataFrame]
         "order_id_pk", F.coalesce(F.col("_old_pk"), F.col("_new_pk"))
     )
     staged = keyed.select(*FACT_COLUMNS)
-    if existing is not None:
-        # The write replaces slices of the table this plan reads, so materialise it first.
-        staged = staged.checkpoint(eager=True)
+    if carried is not None:
+        # The write replaces days of the table this plan reads, so materialise it first.
+        staged = staged.unionByName(carried).checkpoint(eager=True)
     (
-        staged.hint("rebalance", "region_id_fk", "date_id_fk")
+        staged.hint("rebalance", "date_id_fk")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("region_id_fk", "date_id_fk")
+        .partitionBy("date_id_fk")
         .parquet(path)
     )
     return spark.read.parquet(path).select(*FACT_COLUMNS)

@@ -82,3 +82,11 @@ def set_modification_time(spark: SparkSession, path: str, epoch_millis: int) ->
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs_and_path(spark, path)
     fs.mkdirs(jpath)
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds files or partition folders (hidden and marker files aside)."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return False
+    return any(not s.getPath().getName().startswith((".", "_")) for s in fs.listStatus(jpath))
