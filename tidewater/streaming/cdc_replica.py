@@ -5,7 +5,8 @@ files it has read in its checkpoint, so a restart resumes after the last
 committed batch and a file landed again under the same name is not read
 twice.  Every micro-batch is decoded, its rejects are appended (each
 (file, line) once) to a reject table, and the changes are applied to the
-previous replica snapshot; the new snapshot is published only when complete.
+hash buckets of the replica that its keys touch; the new state is published
+only when complete, by a manifest written last.
 The state also keeps, per key, the last applied (file, line) and tombstones,
 so replayed lines cannot move a key backwards.
 """
@@ -16,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.operators.changes import live_rows
-from tidewater.plans.cdc import apply_to_state, decode_envelopes
-from tidewater.sinks.versioned import VersionedTable
+from tidewater.operators.changes import apply_changes, live_rows
+from tidewater.plans.cdc import change_events, decode_envelopes
+from tidewater.sinks.versioned import BucketedStateTable
 from tidewater.sources import fs
 
 ONE_MIB = 1 << 20
@@ -45,17 +46,23 @@ def read_change_files(spark: SparkSession, landing: str, max_bytes_per_batch: in
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_path: str, reject_path: str) -> None:
-    versions = VersionedTable(spark, state_path)
-    latest = versions.latest_version()
+    state = BucketedStateTable(spark, state_path, "PersonID")
+    latest, mapping = state.latest()
     if latest is not None and latest >= batch_id:
         return
     decoded = decode_envelopes(batch).persist()
     rejects = decoded.where(F.col("status") == "reject").select("file_name", "line_no", "raw")
-    if fs.exists(spark, f"{reject_path}/_SUCCESS"):
+    if fs.has_data(spark, reject_path):
         known = spark.read.parquet(reject_path).select("file_name", "line_no")
         rejects = rejects.join(known, ["file_name", "line_no"], "left_anti")
     rejects.write.mode("append").parquet(reject_path)
-    versions.publish(batch_id, apply_to_state(decoded, versions.read(latest)))
+    events = change_events(decoded)
+    touched = sorted(
+        r["_b"] for r in events.select(state.bucket_of(F.col("PersonID")).alias("_b")).distinct().collect()
+    )
+    previous = state.read(mapping, touched)
+    new_rows = apply_changes(events, "PersonID", ["FullName", "City"], "_seq", "op", previous)
+    state.publish(batch_id, new_rows, mapping, touched)
     decoded.unpersist()
 
 
@@ -77,8 +84,9 @@ def start_replica_stream(
 
 
 def replica_rows(spark: SparkSession, state_path: str) -> DataFrame:
-    """Current Persons rows from the latest published snapshot."""
-    state = VersionedTable(spark, state_path).read()
+    """Current Persons rows from the latest published state."""
+    table = BucketedStateTable(spark, state_path, "PersonID")
+    state = table.read(table.latest()[1])
     if state is None:
         return spark.createDataFrame([], "PersonID long, FullName string, City string")
     return live_rows(state)

@@ -1,29 +1,35 @@
 """Keep the searchable ATM index current from the location change stream.
 
-Each micro-batch is geocoded (inserts only) and applied to the previous
-index snapshot with the set-based change operator; the new snapshot is
-published only when complete, under the batch id, so a restart re-running a
-published batch skips it and redelivered events (at or below a record's
-last applied sequence number) change nothing.
+Each micro-batch is geocoded (inserts only) and applied, with the set-based
+change operator, to the hash buckets of the index that its records touch;
+the new state is published only when complete, by a manifest written last
+under the batch id, so a restart re-running a published batch skips it and
+redelivered events (at or below a record's last applied sequence number)
+change nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.changes import live_rows
 from tidewater.plans.locations import INDEX_COLUMNS, apply_index_events, location_events
-from tidewater.sinks.versioned import VersionedTable
+from tidewater.sinks.versioned import BucketedStateTable
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, gazetteer: DataFrame, index_path: str) -> None:
-    versions = VersionedTable(spark, index_path)
-    latest = versions.latest_version()
+    state = BucketedStateTable(spark, index_path, "objectID")
+    latest, mapping = state.latest()
     if latest is not None and latest >= batch_id:
         return
-    events = location_events(batch, gazetteer)
-    versions.publish(batch_id, apply_index_events(events, versions.read(latest)))
+    events = location_events(batch, gazetteer).where(F.col("objectID").isNotNull()).persist()
+    touched = sorted(
+        r["_b"] for r in events.select(state.bucket_of(F.col("objectID")).alias("_b")).distinct().collect()
+    )
+    state.publish(batch_id, apply_index_events(events, state.read(mapping, touched)), mapping, touched)
+    events.unpersist()
 
 
 def start_index_stream(
@@ -41,7 +47,8 @@ def start_index_stream(
 
 
 def index_rows(spark: SparkSession, index_path: str) -> DataFrame:
-    state = VersionedTable(spark, index_path).read()
+    table = BucketedStateTable(spark, index_path, "objectID")
+    state = table.read(table.latest()[1])
     if state is None:
         return spark.createDataFrame(
             [], "objectID string, name string, line1 string, line2 string, city string, state string, "
