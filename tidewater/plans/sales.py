@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.numbers import decimal_ratio_half_up
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.keys import max_key, with_unique_keys
+from tidewater.sinks.partitioned import replace_slices
 from tidewater.session import read_table
 from tidewater.sources import fs
 from tidewater.sources.staged import LINEAGE, ORDER_FIELDS, READERS
@@ -274,20 +275,9 @@ def curated_table_path(warehouse: str, country: str) -> str:
 
 
 def write_curated(spark: SparkSession, curated: DataFrame, warehouse: str, country: str) -> DataFrame:
-    """Replace the order-day slices this load carries in the region's curated table.
-
-    The rebalance hint shuffles rows by day and lets adaptive execution split
-    large days and merge small ones, so each day folder gets a few
-    well-sized files instead of one file per task.
-    """
+    """Replace the order-day slices this load carries in the region's curated table."""
     path = curated_table_path(warehouse, country)
-    (
-        curated.hint("rebalance", "order_dt")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("order_dt")
-        .parquet(path)
-    )
+    replace_slices(curated, path, ["order_dt"])
     return spark.read.parquet(path).select(*CURATED_COLUMNS)
 
 

@@ -29,6 +29,7 @@ from tidewater.plans import sales
 from tidewater.plans.analytics import new_product_buyers, period_change_pct
 from tidewater.plans.reference_sql import ratio_half_up_sql
 from tidewater.session import read_table, work_dir
+from tidewater.sinks.partitioned import replace_slices
 
 ACTIVE_FLAG = "Y"
 
@@ -216,13 +217,7 @@ def load_fact(spark: SparkSession, orders: DataFrame, dims: dict[str, DataFrame]
     if carried is not None:
         # The write replaces days of the table this plan reads, so materialise it first.
         staged = staged.unionByName(carried).checkpoint(eager=True)
-    (
-        staged.hint("rebalance", "date_id_fk")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date_id_fk")
-        .parquet(path)
-    )
+    replace_slices(staged, path, ["date_id_fk"])
     return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 
