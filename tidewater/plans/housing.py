@@ -27,6 +27,7 @@ from tidewater.operators.ranking import top_k_per_group
 from tidewater.plans.analytics import period_change_pct
 from tidewater.plans.reference_sql import ratio_half_up_sql
 from tidewater.session import read_table
+from tidewater.sources.files import read_tsv_gzip
 
 # Kept tracker columns and their types.
 KEPT = [
@@ -72,8 +73,7 @@ MARKET_TABLE = T.StructType(
 
 def read_tracker_tsv(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Gzip tab-separated tracker files with a header, types inferred."""
-    df = spark.read.option("sep", "\t").option("header", True).option("inferSchema", True).csv(path)
-    return df.repartition(partitions) if partitions else df
+    return read_tsv_gzip(spark, path, partitions)
 
 
 def clean_housing(tracker: DataFrame) -> DataFrame:

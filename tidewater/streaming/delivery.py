@@ -1,7 +1,7 @@
 """Buffered delivery of a record stream to storage as files.
 
 A delivery buffer flushes when it holds 1 MiB or when 60 seconds have passed.
-On Spark the same contract is a file source capped at 1 MiB per micro-batch
+On Spark the same behaviour is a file source capped at 1 MiB per micro-batch
 (``maxBytesPerTrigger``) driven by a 60-second processing-time trigger: each
 micro-batch is one flush and lands as files through the exactly-once file
 sink, whose log makes a restart continue without duplicating a flush.
