@@ -26,6 +26,7 @@ def con(sf001):
         (W.run_sales_monthly_pct_change, W.SALES_MONTHLY_PCT_CHANGE_SQL),
         (W.run_sales_top_products_per_country, W.SALES_TOP_PRODUCTS_PER_COUNTRY_SQL),
         (W.run_sales_new_product_customers, W.SALES_NEW_PRODUCT_CUSTOMERS_SQL),
+        (W.run_sales_payment_mix, W.SALES_PAYMENT_MIX_SQL),
     ],
 )
 def test_matches_reference_sql(spark, sf001, con, runner, sql):

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import monday_based_weekday, year_month
+from tidewater.functions.numbers import ratio_half_up
 from tidewater.functions.text import split_part_or_null
 from tidewater.operators.dimensions import insert_new_members, null_safe_match, read_if_exists
 from tidewater.operators.joins import broadcast_if_small
@@ -334,6 +335,35 @@ def sales_top_products_per_country(star: dict[str, DataFrame], k: int = 5) -> Da
     return ranked.select("country", "mobile_key", "brand", "model", "units", F.col("units_rank").cast("int"))
 
 
+def sales_payment_mix(star: dict[str, DataFrame]) -> DataFrame:
+    """Per country and payment method: orders, US-dollar total and share of the country's total.
+
+    Aggregates the fact by (region, payment) keys first; the share uses a
+    window over the small per-country aggregate.
+    """
+    f = star["fact"]
+    regions = broadcast_if_small(star["region"].select("region_id_pk", "country"))
+    payments = broadcast_if_small(star["payment"].select("payment_id_pk", "payment_method"))
+    per_key = f.groupBy("region_id_fk", "payment_id_fk").agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum("us_total_order_amt").alias("_usd")
+    )
+    named = per_key.join(regions, F.col("region_id_fk") == F.col("region_id_pk")).join(
+        payments, F.col("payment_id_fk") == F.col("payment_id_pk")
+    )
+    mix = named.groupBy("country", "payment_method").agg(
+        F.sum("_orders").cast("long").alias("orders"), F.sum("_usd").alias("_usd")
+    )
+    mix = mix.withColumn("_country_usd", F.sum("_usd").over(Window.partitionBy("country")))
+    mix = mix.withColumn("_pct_num", F.col("_usd") * F.lit(100))
+    return mix.select(
+        "country",
+        "payment_method",
+        "orders",
+        F.round(F.col("_usd"), 2).cast("decimal(38,2)").alias("usd_total"),
+        ratio_half_up("_pct_num", 8, "_country_usd", 8, 2).alias("usd_share_pct"),
+    )
+
+
 def sales_new_product_customers(curated: DataFrame) -> DataFrame:
     customer = DIM_KEYS["customer"]
     out = new_product_buyers(curated, customer, "mobile_key", "order_dt")
@@ -444,6 +474,10 @@ def run_sales_top_products_per_country(spark: SparkSession, root: str) -> DataFr
     return sales_top_products_per_country(star_from_tables(spark, root))
 
 
+def run_sales_payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    return sales_payment_mix(star_from_tables(spark, root))
+
+
 def run_sales_new_product_customers(spark: SparkSession, root: str) -> DataFrame:
     return sales_new_product_customers(curated_tables(spark, root))
 
@@ -499,3 +533,12 @@ f AS (SELECT customer_name, contact_no, shipping_address, country, region, mobil
 g AS (SELECT min(fd) AS a, max(fd) AS b FROM f GROUP BY customer_name, contact_no, shipping_address, country, region)
 SELECT count(*) FILTER (WHERE b > a)::BIGINT AS customers FROM g
 """
+
+SALES_PAYMENT_MIX_SQL = f"""{_CUR_ALL_DAYS},
+m AS (SELECT country, payment_method, count(*)::BIGINT AS orders, sum(us_total_order_amt) AS usd
+      FROM cur GROUP BY ALL),
+t AS (SELECT *, sum(usd) OVER (PARTITION BY country) AS country_usd FROM m)
+SELECT country, payment_method, orders, round(usd, 2)::DECIMAL(38,2) AS usd_total,
+       {ratio_half_up_sql("usd * 100", "country_usd", 8, 8, 2)} AS usd_share_pct
+FROM t
+"""
