@@ -89,26 +89,33 @@ def start_topic_archive(
 def start_topic_to_archive(
     spark: SparkSession, topic_path: str, archive_path: str, log_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Second stage of the relay job: read the topic folder as a stream and archive its documents."""
+    """Second stage of the relay job: read the topic folder as a stream and archive its documents.
+
+    A first-stage batch re-written after a crash reappears as new files; the
+    stage skips messages its log already holds for the same queue batches.
+    """
     records = spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", True).parquet(topic_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         status, document = decode_topic_value("value")
         archived = batch.select("batch_id", "message_id", status.alias("status"), document.alias("document"))
-        archived = archived.dropDuplicates(["batch_id", "message_id"])
-        if fs.exists(spark, log_path):
-            current = _batch_dir(log_path, batch_id).rsplit("/", 1)[1]
+        archived = archived.dropDuplicates(["batch_id", "message_id"]).persist()
+        sources = [r["batch_id"] for r in archived.select("batch_id").distinct().collect()]
+        if sources and fs.has_data(spark, log_path):
             seen = (
-                read_log(spark, log_path, "batch_id long, message_id string")
-                .where(~F.col("_metadata.file_path").contains(f"/{current}/"))
+                read_job_log(spark, log_path)
+                .where(F.col("batch_id").isin(sources) & (F.col("batch") != F.lit(batch_id)))
                 .select("batch_id", "message_id")
             )
-            archived = archived.join(seen, ["batch_id", "message_id"], "left_anti")
-        archived = archived.persist()
-        archived.write.mode("overwrite").parquet(_batch_dir(log_path, batch_id))
-        archived.where(F.col("status") == "ok").select("document").write.mode("overwrite").text(
+            fresh = archived.join(seen, ["batch_id", "message_id"], "left_anti")
+        else:
+            fresh = archived
+        fresh = fresh.persist()
+        fresh.write.mode("overwrite").partitionBy("batch_id").parquet(_batch_dir(log_path, batch_id))
+        fresh.where(F.col("status") == "ok").select("document").write.mode("overwrite").text(
             _batch_dir(archive_path, batch_id)
         )
+        fresh.unpersist()
         archived.unpersist()
 
     writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -117,3 +124,13 @@ def start_topic_to_archive(
 
 def read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(log_path)
+
+
+def read_job_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The archive log of the two-stage job, partitioned by micro-batch and queue batch id.
+
+    Filters on ``batch_id`` prune to the matching partition folders, so the
+    de-duplication read of a micro-batch grows with the batches it carries,
+    not with the whole log.
+    """
+    return spark.read.parquet(log_path)
