@@ -68,6 +68,10 @@ MEASURES = [
 
 FACT_COLUMNS = ["order_id_pk", "order_code", *FACT_FK.values(), *MEASURES]
 
+# The curated order key each fact row came from, stored beside the fact columns.
+SOURCE_KEY = "source_order_key"
+STORED_FACT_COLUMNS = [*FACT_COLUMNS, SOURCE_KEY]
+
 DATE_COLUMNS = [
     "date_id_pk", "order_dt", "order_year", "day_counter", "order_month", "order_quarter", "order_day",
     "order_dayofweek", "order_dayname", "order_dayofmonth", "order_weekday",
@@ -182,39 +186,34 @@ def load_fact(spark: SparkSession, orders: DataFrame, dims: dict[str, DataFrame]
 
     The table is partitioned by day.  A load rewrites the days it touches:
     their new content is this load's rows plus the rows of regions the load
-    does not carry for that day.  Rows already present in the replaced slices
-    keep their keys: new and existing rows are paired on all their columns
-    plus an occurrence number among identical rows, and only unpaired rows
-    draw new keys, so rerunning a load leaves the table unchanged.
+    does not carry for that day.  Each fact row also stores the curated
+    order key it came from (unique within its region); rows of the replaced
+    slices keep their fact key when the same order arrives again, so
+    rerunning a load leaves the table unchanged.  Pairing is an equi-join on
+    (region, order key) - no grouping of identical rows, so copies of one
+    order cannot pile up in a single task.
     """
     path = fact_path(warehouse)
     rows = _resolve_keys(orders, dims).select(
-        F.col("order_id").alias("order_code"), *FACT_FK.values(), *MEASURES
+        F.col("order_id").alias("order_code"), *FACT_FK.values(), *MEASURES, F.col("sales_order_key").alias(SOURCE_KEY)
     )
-    content = ["order_code", *FACT_FK.values(), *MEASURES]
-    occurrence = Window.partitionBy(*content).orderBy(F.lit(1))
-    rows = rows.withColumn("_occ", F.row_number().over(occurrence))
     existing = read_if_exists(spark, path)
     start = max_key(existing, "order_id_pk")
     carried = None
     if existing is not None:
         slices = rows.select("region_id_fk", "date_id_fk").distinct()
         touched_days = existing.join(slices.select("date_id_fk").distinct(), "date_id_fk", "left_semi")
-        carried = touched_days.join(slices, ["region_id_fk", "date_id_fk"], "left_anti").select(*FACT_COLUMNS)
-        old = touched_days.join(slices, ["region_id_fk", "date_id_fk"], "left_semi")
-        old = old.withColumn("_occ", F.row_number().over(occurrence)).select(
-            *[F.col(c).alias(f"_o_{c}") for c in content], F.col("_occ").alias("_o_occ"), F.col("order_id_pk").alias("_old_pk")
+        carried = touched_days.join(slices, ["region_id_fk", "date_id_fk"], "left_anti").select(*STORED_FACT_COLUMNS)
+        old = touched_days.join(slices, ["region_id_fk", "date_id_fk"], "left_semi").select(
+            "region_id_fk", SOURCE_KEY, F.col("order_id_pk").alias("_old_pk")
         )
-        cond = F.col("_occ") == F.col("_o_occ")
-        for c in content:
-            cond = cond & rows[c].eqNullSafe(old[f"_o_{c}"])
-        rows = rows.join(old, cond, "left").select(*content, "_old_pk")
+        rows = rows.join(old, ["region_id_fk", SOURCE_KEY], "left")
     else:
         rows = rows.withColumn("_old_pk", F.lit(None).cast("long"))
     keyed = with_unique_keys(rows, "_new_pk", start).withColumn(
         "order_id_pk", F.coalesce(F.col("_old_pk"), F.col("_new_pk"))
     )
-    staged = keyed.select(*FACT_COLUMNS)
+    staged = keyed.select(*STORED_FACT_COLUMNS)
     if carried is not None:
         # The write replaces days of the table this plan reads, so materialise it first.
         staged = staged.unionByName(carried).checkpoint(eager=True)
