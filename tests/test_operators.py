@@ -130,3 +130,13 @@ def test_top_k_helpers(spark):
     ]
     top = top_k_global(df, "v", 2, "rank", "r")
     assert sorted((r["v"], r["r"]) for r in top.collect()) == [(5, 2), (5, 2), (9, 1)]
+
+
+def test_top_fraction_max_rank_basis(spark):
+    # made-up scores: 20 rows, the lowest 10 tie, so the highest rank is 11
+    rows = [("g", float(v)) for v in range(100, 110)] + [("g", 1.0)] * 10
+    df = spark.createDataFrame(rows, "g string, s double")
+    by_count = top_fraction_by_rank(df, "g", "s", Decimal("0.2"), "rank")
+    by_rank = top_fraction_by_rank(df, "g", "s", Decimal("0.2"), "rank", basis="max_rank")
+    assert by_count.count() == 4  # ceil(20 * 0.2)
+    assert by_rank.count() == 3  # ceil(11 * 0.2)
