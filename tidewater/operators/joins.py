@@ -2,8 +2,10 @@
 
 A lookup side is broadcast only after its row count is checked against a
 bound; beyond the bound the join is left to the planner (sort-merge with
-adaptive skew handling).  Adaptive execution may still turn a shuffled join
-into a broadcast at runtime when the measured size is small.
+adaptive skew handling).  The check is meant for stored lookup tables, whose
+count is cheap.  A side produced by an aggregation needs no check: adaptive
+execution measures it when its shuffle stage ends and turns the join into a
+broadcast when it is small.
 """
 
 from __future__ import annotations

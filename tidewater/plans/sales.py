@@ -198,10 +198,11 @@ def read_exchange_rate_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def latest_file_per_day(orders: DataFrame, group: tuple[str, str] = ("source_country", "order_dt")) -> DataFrame:
     """Rows whose file is the most recently modified one for their (region, order day)."""
+    # One row per (region, day): adaptive execution sees its size when the
+    # aggregation finishes and broadcasts it, so it is not counted beforehand.
     newest = orders.groupBy(*[F.col(c).alias(f"_g_{c}") for c in group]).agg(
         F.max("stg_last_modified").alias("_newest")
     )
-    newest = broadcast_if_small(newest)
     cond = None
     for c in group:
         term = F.col(c).eqNullSafe(F.col(f"_g_{c}"))
