@@ -143,3 +143,27 @@ def test_delivery_framing(spark):
     big = spark.createDataFrame([("b:1", base64.b64encode(long_line.encode()).decode())], "recordId string, data string")
     out = cdc.frame_delivery_records(big).first()["data"]
     assert out == base64.b64encode((long_line + "\n").encode()).decode()
+
+
+def test_encode_row_events_round_trip(spark):
+    # made-up captured events: a two-row insert, an update, a delete and a non-row event
+    from pyspark.sql import types as T
+
+    img = cdc.IMAGE
+    row = T.StructType([T.StructField("values", img), T.StructField("before_values", img), T.StructField("after_values", img)])
+    schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("type", T.StringType()), T.StructField("rows", T.ArrayType(row))])
+    events = [
+        (1, "WriteRowsEvent", [((1, "Ann O'Hara", "X"), None, None), ((2, "Bo", "Y"), None, None)]),
+        (2, "UpdateRowsEvent", [(None, (2, "Bo", "Y"), (2, "Bo", "Z"))]),
+        (3, "DeleteRowsEvent", [((1, "Ann O'Hara", "X"), None, None)]),
+        (4, "QueryEvent", []),
+    ]
+    df = spark.createDataFrame(events, schema)
+    lines = cdc.encode_row_events(df).select(
+        F.lit("f").alias("file_name"), (F.col("seq") * 10 + F.col("event_row")).alias("line_no"), "line"
+    )
+    for r in lines.collect():
+        json.loads(r["line"])
+    got = {r["PersonID"]: (r["FullName"], r["City"]) for r in cdc.replica(cdc.decode_envelopes(lines)).collect()}
+    assert got == {2: ("Bo", "Z")}
+    assert lines.count() == 4

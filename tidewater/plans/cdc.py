@@ -130,6 +130,29 @@ def encode_envelopes(changes: DataFrame, schema: str = "crm_schema", table: str
     )
 
 
+def encode_row_events(
+    events: DataFrame, schema: str = "crm_schema", table: str = "Persons", type_col: str = "type", rows_col: str = "rows"
+) -> DataFrame:
+    """Envelope lines from captured row events, one per changed row.
+
+    Each captured event names its class (WriteRowsEvent, UpdateRowsEvent or
+    DeleteRowsEvent; other events are dropped) and carries an array of row
+    images.  Every row becomes one standard-JSON envelope; ``event_row`` is
+    its position inside the event.
+    """
+    kept = events.where(F.col(type_col).isin(*EVENT_OPS))
+    exploded = kept.select("*", F.posexplode(F.col(rows_col)).alias("event_row", "_row"))
+    head = [F.lit(schema).alias("schema"), F.lit(table).alias("table"), F.col(type_col).alias("type")]
+    opts = {"ignoreNullFields": "false"}
+    update = F.to_json(
+        F.struct(*head, F.struct(F.col("_row.before_values").alias("before_values"), F.col("_row.after_values").alias("after_values")).alias("row")),
+        opts,
+    )
+    single = F.to_json(F.struct(*head, F.struct(F.col("_row.values").alias("values")).alias("row")), opts)
+    line = F.when(F.col(type_col) == "UpdateRowsEvent", update).otherwise(single)
+    return exploded.withColumn("line", line).drop("_row", rows_col)
+
+
 def change_events(decoded: DataFrame) -> DataFrame:
     """Valid changes as per-key events ordered by (file_name, line_no).
 
