@@ -2,8 +2,6 @@ import base64
 import os
 import shutil
 
-from pyspark.sql import functions as F
-
 from tidewater.streaming import cdc_replica, relay
 
 

@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from tidewater.functions.dates import monday_based_weekday, year_month
 from tidewater.functions.numbers import ratio_half_up
 from tidewater.functions.text import split_part_or_null
-from tidewater.operators.dimensions import insert_new_members, null_safe_match, read_if_exists
+from tidewater.operators.dimensions import insert_new_members, read_if_exists
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.keys import max_key, with_unique_keys
 from tidewater.operators.ranking import top_k_per_group
 from tidewater.plans import sales
 from tidewater.plans.analytics import new_product_buyers, period_change_pct
 from tidewater.plans.reference_sql import ratio_half_up_sql
-from tidewater.session import read_table, work_dir
+from tidewater.session import work_dir
 from tidewater.sinks.partitioned import replace_slices
 
 ACTIVE_FLAG = "Y"
