@@ -140,3 +140,18 @@ def test_top_fraction_max_rank_basis(spark):
     by_rank = top_fraction_by_rank(df, "g", "s", Decimal("0.2"), "rank", basis="max_rank")
     assert by_count.count() == 4  # ceil(20 * 0.2)
     assert by_rank.count() == 3  # ceil(11 * 0.2)
+
+
+def test_position_within_groups_splits_hot_group(spark):
+    from tidewater.operators.ranking import position_within_groups
+
+    # made-up rows: one group holds most rows, with tied first keys broken by the second
+    rows = [(1, i % 50, i) for i in range(3000)] + [(2, i, i) for i in range(7)] + [(3, 0, 0)]
+    df = spark.createDataFrame(rows, "g long, d long, o long")
+    got = position_within_groups(df, ["g"], [F.col("d"), F.col("o")], "pos").collect()
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r["g"], []).append((r["d"], r["o"], r["pos"]))
+    for g, items in by_group.items():
+        items.sort()
+        assert [p for _, _, p in items] == list(range(1, len(items) + 1)), g
