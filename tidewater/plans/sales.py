@@ -146,20 +146,37 @@ def append_with_keys(spark: SparkSession, typed: DataFrame, table_path: str) ->
     return spark.read.parquet(table_path)
 
 
+def load_history_path(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}_load_history"
+
+
 def stage_load(spark: SparkSession, staging_root: str, warehouse: str) -> DataFrame:
-    """Load every region's staged subtree into its source table; returns the rows loaded now."""
+    """Load every region's staged subtree into its source table; returns the rows loaded now.
+
+    Each source table keeps a load history of the staged file names it has
+    taken in.  Files already in the history are skipped, so rerunning a load
+    over the same staging area adds nothing, while newly landed files (a
+    re-sent day arrives under a new name) are loaded.  The history is taken
+    from the rows just appended (a column-pruned read), after them, so an
+    interrupted load is completed by the next run without duplicates.
+    """
     loaded = []
     for country, fmt in SOURCE_FORMATS.items():
         if not fs.exists(spark, f"{staging_root.rstrip('/')}/source={country}/format={fmt}"):
             continue
         raw = READERS[fmt](spark, staging_root, country)
         path = source_table_path(warehouse, country)
-        before = spark.read.parquet(path).select("stg_file_name", "stg_row_number") if fs.exists(
-            spark, f"{path}/_SUCCESS"
-        ) else None
+        history = load_history_path(path)
+        if fs.has_data(spark, history):
+            raw = raw.join(spark.read.parquet(history).select("stg_file_name"), "stg_file_name", "left_anti")
+        before = spark.read.parquet(path).select("stg_file_name", "stg_row_number") if fs.has_data(spark, path) else None
+        if before is not None:
+            # rows of files whose load was interrupted before the history was written
+            raw = raw.join(before.select("stg_file_name").distinct(), "stg_file_name", "left_anti")
         table = append_with_keys(spark, typed_orders(raw), path)
         if before is not None:
             table = table.join(before, ["stg_file_name", "stg_row_number"], "left_anti")
+        table.select("stg_file_name", "stg_last_modified").distinct().write.mode("append").parquet(history)
         loaded.append(table.select(*SOURCE_COLUMNS))
     out = loaded[0]
     for df in loaded[1:]:
