@@ -100,11 +100,12 @@ def start_topic_to_archive(
         status, document = decode_topic_value("value")
         archived = batch.select("batch_id", "message_id", status.alias("status"), document.alias("document"))
         archived = archived.dropDuplicates(["batch_id", "message_id"]).persist()
-        sources = [r["batch_id"] for r in archived.select("batch_id").distinct().collect()]
-        if sources and fs.has_data(spark, log_path):
+        if fs.has_data(spark, log_path):
+            sources = archived.select("batch_id").distinct()
             seen = (
                 read_job_log(spark, log_path)
-                .where(F.col("batch_id").isin(sources) & (F.col("batch") != F.lit(batch_id)))
+                .where(F.col("batch") != F.lit(batch_id))
+                .join(sources, "batch_id", "left_semi")
                 .select("batch_id", "message_id")
             )
             fresh = archived.join(seen, ["batch_id", "message_id"], "left_anti")
@@ -129,8 +130,9 @@ def read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
 def read_job_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The archive log of the two-stage job, partitioned by micro-batch and queue batch id.
 
-    Filters on ``batch_id`` prune to the matching partition folders, so the
-    de-duplication read of a micro-batch grows with the batches it carries,
-    not with the whole log.
+    Joining it on ``batch_id`` with a micro-batch's (small) set of batch ids
+    lets dynamic partition pruning skip the other partition folders, so the
+    de-duplication read grows with the batches a micro-batch carries, not
+    with the whole log.
     """
     return spark.read.parquet(log_path)
