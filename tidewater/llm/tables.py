@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import exact_copies, mixing, packing
+from tidewater.llm import exact_copies, languages, mixing, packing, quality, web_archives
 from tidewater.session import read_table
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -32,3 +32,32 @@ def run_source_mix(spark: SparkSession, root: str) -> DataFrame:
 def run_packing(spark: SparkSession, root: str) -> DataFrame:
     """All documents cut into sequences of 4096 tokens, similar ones side by side."""
     return packing.pack_documents(read_table(spark, root, "documents"), packing.tokenizer_file()).drop("tokens")
+
+
+def run_web_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Every page archived with its payload stored once, then read back through the index."""
+    pages = read_table(spark, root, "pages")
+    index = web_archives.write_archives(pages, web_archives.archive_folder(pages))
+    return web_archives.read_archives(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def _id_remainder(column: str, parts: int) -> Column:
+    """A fixed split of the rows by id."""
+    return F.coalesce(F.crc32(F.col(column).cast("string")) % parts, F.lit(0))
+
+
+def run_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the ids."""
+    docs = read_table(spark, root, "documents")
+    held_out = _id_remainder("doc_id", 4) == 2
+    samples = languages.language_samples(docs.where(~held_out))
+    return languages.identify_languages(docs, samples).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def run_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score of every document, learned from two thirds of the labelled ids."""
+    statistics = quality.statistics_table(read_table(spark, root, "documents"))
+    held_out = _id_remainder("doc_id", 3) == 1
+    model = quality.fit_quality(statistics, read_table(spark, root, "labels").where(~held_out))
+    scores = quality.score_quality(statistics, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
