@@ -216,3 +216,13 @@ def score_quality(statistics: DataFrame, model: QualityModel, id_col: str = "doc
                 yield pa.RecordBatch.from_arrays([batch.column(id_col), pa.array(model.score(_matrix(batch.column("statistics"))))], names=[id_col, "score"])
 
     return statistics.select(id_col, "statistics").mapInArrow(score, f"`{id_col}` {id_kind}, score double")
+
+
+def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The documents whose score reaches ``threshold``, all columns as they came."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, text_col):
+            yield chunk.filter(pa.array(model.score(text_statistics(chunk.column(text_col))) >= threshold))
+
+    return docs.mapInArrow(choose, docs.schema)

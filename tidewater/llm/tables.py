@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import exact_copies, languages, mixing, packing, quality, web_archives
+from tidewater.llm import byte_repeats, exact_copies, languages, mixing, near_copies, packing, passages, quality, web_archives
 from tidewater.session import read_table
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -61,3 +61,20 @@ def run_quality(spark: SparkSession, root: str) -> DataFrame:
     model = quality.fit_quality(statistics, read_table(spark, root, "labels").where(~held_out))
     scores = quality.score_quality(statistics, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def run_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that a document with a smaller id has too."""
+    cleaned = passages.without_passages(read_table(spark, root, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def run_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the 200-byte strings that occur anywhere else too."""
+    cleaned = byte_repeats.without_repeats(read_table(spark, root, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The component of every document under links of at least 80 per cent similarity."""
+    return near_copies.near_copies(read_table(spark, root, "documents"))
