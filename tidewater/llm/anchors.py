@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import chunks
+from tidewater.llm.storage import stored
 
 MAX_SHIPPED_ANCHORS = 4_000_000
 
@@ -79,6 +80,7 @@ def with_repeated_anchors(rows: DataFrame, repeated: DataFrame, find: Anchored,
     gets only its own, by a join.
     """
     spark = rows.sparkSession
+    repeated = stored(repeated, "anchors")
     n = repeated.count()
     if n <= MAX_SHIPPED_ANCHORS:
         known = np.sort(np.fromiter((r["anchor"] for r in repeated.toLocalIterator()), np.int64, n).view(np.uint64))

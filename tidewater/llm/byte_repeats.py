@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.anchors import is_member, merged_runs, repeated_anchors, text_key, window_anchors, window_starts, with_repeated_anchors
 from tidewater.llm.arrays import RollingHash, byte_codes, chunks, spread, text_bytes
+from tidewater.llm.storage import stored
 from tidewater.operators.joins import broadcast_if_small
 
 LENGTH = 200
@@ -28,19 +29,20 @@ GRID = 8
 BUCKET_BYTES = 4 << 20
 
 
-def _anchored_windows(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Neighbouring windows with one anchor, as groups: anchor hash and place, first and last window; and the batch's bytes and text starts."""
+def _anchored_windows(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, RollingHash]:
+    """Neighbouring windows with one anchor, as groups: anchor hash and place, first and last window; the batch's bytes, text starts and hashes."""
     data, offsets = text_bytes(texts)
     gram = min(SEED_BYTES, length)
     places = np.arange(max(len(data) - gram + 1, 0))
-    grams = RollingHash(byte_codes()[data]).ranges(places, places + gram)
+    rolling = RollingHash(byte_codes()[data])
+    grams = rolling.ranges(places, places + gram)
     windows = window_starts(offsets, length)
     anchors = window_anchors(grams, length - gram + 1)[windows] if len(windows) else windows
     begins = np.ones(len(windows), bool)
     begins[1:] = (anchors[1:] != anchors[:-1]) | (np.diff(windows) != 1)
     first = np.flatnonzero(begins)
     last = np.concatenate([first[1:], [len(windows)]])[: len(first)] - 1
-    return grams[anchors[first]], anchors[first], windows[first], windows[last], data, offsets
+    return grams[anchors[first]], anchors[first], windows[first], windows[last], data, offsets, rolling
 
 
 def _ranks(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -107,29 +109,39 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_i
     rows = docs.select(F.lit(0).cast("long").alias("id"), text_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
 
     def find(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        hashes, places, _, _, _, offsets = _anchored_windows(texts, length)
+        hashes, places, _, _, _, offsets, _ = _anchored_windows(texts, length)
         return np.searchsorted(offsets, places, side="right") - 1, hashes
 
     def cut_out(chunk: pa.RecordBatch, anchors: np.ndarray) -> Iterator[pa.RecordBatch]:
-        hashes, places, first, last, data, offsets = _anchored_windows(chunk.column("text"), length)
+        hashes, places, first, last, data, offsets, rolling = _anchored_windows(chunk.column("text"), length)
         near = is_member(hashes, anchors)
         hashes, places, first, last = hashes[near], places[near], first[near], last[near]
         owners = np.searchsorted(offsets, places, side="right") - 1
+        # Pieces found twice in this batch are repeated for certain: one of them goes on, for others to be compared with.
+        _, sent, which, found = np.unique(rolling.ranges(first, last + length), return_index=True, return_inverse=True, return_counts=True)
+        again = found[which] > 1
+        starts, ends, of = first[again], last[again] + length, owners[again]
+        opens = np.ones(len(starts), bool)
+        opens[1:] = (starts[1:] > ends[:-1]) | (of[1:] != of[:-1])
+        closes = np.append(opens[1:], True)[: len(opens)]
+        settled = pa.array(of[opens])
         whole = data.tobytes()
+        nothing = pa.nulls(len(settled))
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(hashes.view(np.int64)),
-                chunk.column("key").take(pa.array(owners)),
-                pa.array(first - offsets[owners]),
-                pa.array((places - first).astype(np.int32)),
-                pa.array([whole[a : b + length] for a, b in zip(first, last, strict=True)], pa.binary()),
+                pa.concat_arrays([pa.array(hashes[sent].view(np.int64)), nothing.cast(pa.int64())]),
+                pa.concat_arrays([chunk.column("key").take(pa.array(owners[sent])), chunk.column("key").take(settled)]),
+                pa.array(np.concatenate([(first - offsets[owners])[sent], starts[opens] - offsets[of[opens]]])),
+                pa.concat_arrays([pa.nulls(len(sent)).cast(pa.int64()), pa.array(ends[closes] - offsets[of[opens]])]),
+                pa.concat_arrays([pa.array((places - first)[sent].astype(np.int32)), nothing.cast(pa.int32())]),
+                pa.array([*(whole[a : b + length] for a, b in zip(first[sent], last[sent], strict=True)), *[None] * len(settled)], pa.binary()),
             ],
-            names=["anchor", "key", "start", "anchor_at", "piece"],
+            names=["anchor", "key", "start", "end", "anchor_at", "piece"],
         )
 
-    pieces = with_repeated_anchors(
-        rows, repeated_anchors(rows, find, False), find, cut_out, "anchor long, key long, start long, anchor_at int, piece binary"
-    )
+    anchors = repeated_anchors(rows, find, False)
+    schema = "anchor long, key long, start long, end long, anchor_at int, piece binary"
+    pieces = stored(with_repeated_anchors(rows, anchors, find, cut_out, schema), "pieces")
 
     def settle(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows).combine_chunks()
@@ -160,7 +172,9 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_i
         if held:
             yield settle(held)
 
-    spans = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(by_bucket, "key long, start long, end long")
+    open_pieces = pieces.where("piece IS NOT NULL").select("anchor", "key", "start", "anchor_at", "piece")
+    spans = open_pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(by_bucket, "key long, start long, end long")
+    spans = spans.union(pieces.where("piece IS NULL").select("key", "start", "end"))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,6 +221,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
             )
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), text_key(id_col, text_col).alias("key"))
-    return rows.join(broadcast_if_small(repeated_strings(docs, length, id_col, text_col)), "key", "left").select("id", "text", "starts", "ends").mapInArrow(
+    repeated = stored(repeated_strings(docs, length, id_col, text_col), "repeats")
+    return rows.join(broadcast_if_small(repeated), "key", "left").select("id", "text", "starts", "ends").mapInArrow(
         cut, f"`{id_col}` {id_kind}, n_bytes long, n_removed long, n_spans long, kept binary"
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.anchors import is_member, merged_runs, repeated_anchors, text_key, window_anchors, window_starts, with_repeated_anchors
 from tidewater.llm.arrays import RollingHash, chunks, text_bytes, word_hashes, words
+from tidewater.llm.storage import stored
 from tidewater.operators.joins import broadcast_if_small
 
 LENGTH = 13
@@ -68,7 +69,8 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_
             names=["run", "id", "key", "word"],
         )
 
-    runs = with_repeated_anchors(rows, repeated_anchors(rows, find, True), find, extend, "run long, id long, key long, word int")
+    seeds = repeated_anchors(rows, find, True)
+    runs = stored(with_repeated_anchors(rows, seeds, find, extend, "run long, id long, key long, word int"), "runs")
     first = runs.groupBy("run").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id").select("run", "first_id")
     later = runs.join(first, "run").where("first_id < id").groupBy("key").agg(F.collect_set("word").alias("words"))
 
@@ -88,7 +90,7 @@ def without_passages(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_i
     Columns: ``id_col``, ``n_words``, ``n_removed`` and ``kept``, the remaining
     words joined by blanks.  A null or blank text has no words.
     """
-    passages = repeated_passages(docs, length, id_col, text_col)
+    passages = stored(repeated_passages(docs, length, id_col, text_col), "passages")
     id_kind = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

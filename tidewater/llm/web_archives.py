@@ -25,6 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.storage import stored
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.session import work_dir
 
@@ -112,14 +113,14 @@ def write_archives(
         F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).cast("binary").alias("payload")
     )
     digest = F.sha1("payload")
-    stored = (
+    repeated = (
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy(digest.alias("digest"))
         .agg(F.max("page_id").alias("stored_id"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
         .select("digest", "stored_id")
     )
-    planned = rows.join(broadcast_if_small(stored), digest == F.col("digest"), "left").select(
+    planned = rows.join(broadcast_if_small(stored(repeated, "payloads")), digest == F.col("digest"), "left").select(
         "page_id", "url", "payload", F.when(F.col("stored_id") != F.col("page_id"), F.col("stored_id")).alias("refers_to")
     )
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -180,16 +181,16 @@ def read_archives(index: DataFrame) -> DataFrame:
                 rows = []
                 for _, offset, length in wanted[:n]:
                     head, http, payload = decode_record(block[offset - start : offset - start + length])
-                    stored = head["WARC-Type"] == "response"
+                    whole = head["WARC-Type"] == "response"
                     rows.append(
                         (
                             page(head["WARC-Record-ID"]),
                             head["WARC-Target-URI"],
                             head["WARC-Type"],
                             page(head.get("WARC-Refers-To")),
-                            payload_digest(payload) if stored else head["WARC-Payload-Digest"].removeprefix("sha1:"),
-                            len(payload) if stored else int(http["Content-Length"]),
-                            payload if stored else None,
+                            payload_digest(payload) if whole else head["WARC-Payload-Digest"].removeprefix("sha1:"),
+                            len(payload) if whole else int(http["Content-Length"]),
+                            payload if whole else None,
                         )
                     )
                 yield _batch(rows, _RECORDS)
