@@ -1,13 +1,9 @@
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+from helpers import data_root
 
 
 @pytest.fixture(scope="session")
@@ -34,11 +30,3 @@ def spark():
 @pytest.fixture(scope="session")
 def sf001():
     return data_root("sf0.001")
-
-
-def duck_for(root: str, tables: list[str]):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con

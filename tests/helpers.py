@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
+
+import duckdb
 
 
 def _norm(v, places=6):
@@ -49,3 +52,15 @@ def assert_same_rows(spark_df, con, sql, cols=None):
     missing = {k: v for k, v in want.items() if got.get(k) != v}
     extra = {k: v for k, v in got.items() if want.get(k) != v}
     assert not missing and not extra, f"missing={list(missing.items())[:5]} extra={list(extra.items())[:5]}"
+
+
+def data_root(sf: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+
+
+def duck_for(root: str, tables: list[str]):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in tables:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    return con

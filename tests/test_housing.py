@@ -1,7 +1,6 @@
 import pytest
 
-from conftest import duck_for
-from helpers import assert_same_rows
+from helpers import assert_same_rows, duck_for
 from tidewater.plans import housing as H
 
 TABLES = ["housing_tracker"]

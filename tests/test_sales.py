@@ -1,8 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_for
-from helpers import assert_same_rows, rows_of_duck, rows_of_spark
+from helpers import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
 from tidewater.plans import sales as S
 from tidewater.plans import warehouse as W
 

@@ -1,47 +1 @@
 """Column expressions built only from native Spark functions (no Python UDFs)."""
-
-from tidewater.functions.codecs import (
-    base64_one_line,
-    is_complete_json,
-    single_line_json,
-    strict_base64_decode,
-    utf8_text,
-)
-from tidewater.functions.dates import (
-    day_sequence,
-    epoch_seconds_to_local,
-    full_month_name,
-    monday_based_weekday,
-    month_number_from_name,
-    year_month,
-)
-from tidewater.functions.geo import EARTH_RADIUS_M, grid_cell, grid_cell_size, haversine_m, neighbour_cells
-from tidewater.functions.text import (
-    parse_leading_equals_int,
-    space_token_count,
-    split_part_or_null,
-    word_tokens,
-)
-
-__all__ = [
-    "EARTH_RADIUS_M",
-    "base64_one_line",
-    "day_sequence",
-    "epoch_seconds_to_local",
-    "full_month_name",
-    "grid_cell",
-    "grid_cell_size",
-    "haversine_m",
-    "is_complete_json",
-    "monday_based_weekday",
-    "month_number_from_name",
-    "neighbour_cells",
-    "parse_leading_equals_int",
-    "single_line_json",
-    "space_token_count",
-    "split_part_or_null",
-    "strict_base64_decode",
-    "utf8_text",
-    "word_tokens",
-    "year_month",
-]

@@ -28,8 +28,17 @@ def utf8_text(b: Column | str) -> Column:
 
 
 def is_complete_json(text: Column | str) -> Column:
-    """True when the text is exactly one complete JSON value (strict syntax)."""
-    return F.try_parse_json(col_of(text)).isNotNull()
+    """True when the text is exactly one complete JSON value (strict syntax).
+
+    The parser stops after the first value, so the text must also parse inside
+    an array and inside an object: no rest of it can pass for both.  Documents
+    nested about a thousand levels deep and objects that repeat a key count as
+    incomplete.
+    """
+    text = col_of(text)
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return in_array.isNotNull() & in_object.isNotNull()
 
 
 def single_line_json(text: Column | str) -> Column:

@@ -32,10 +32,14 @@ def ratio_half_up(num: str, num_scale: int, den: str, den_scale: int, places: in
 def avg_half_up(c: Column, scale: int, places: int) -> Column:
     """Mean of a column with at most ``scale`` decimals, rounded half away from zero, as a double.
 
-    Averaging exact decimals avoids the binary representation error that
-    makes ``round(avg(double))`` fall on either side of a tie.
+    The sum is exact and is divided once, in whole numbers: neither binary
+    fractions nor a first rounding of the mean can move its last digit.
     """
-    return F.round(F.avg(c.cast(f"decimal(18,{scale})")), places).cast("double")
+    units = (F.sum(c.cast(f"decimal(18,{scale})")) * F.lit(10**scale)).cast("decimal(30,0)")
+    n = F.count(c).cast("decimal(20,0)")
+    twice = F.abs(units) * F.lit(2 * 10**places) + n * F.lit(10**scale)
+    rounded = F.call_function("div", twice.cast("decimal(38,0)"), (n * F.lit(2 * 10**scale)).cast("decimal(38,0)"))
+    return F.when(n > 0, F.signum(units.cast("double")) * rounded / F.lit(float(10**places)))
 
 
 def round_half_up(c: Column, scale: int, places: int) -> Column:

@@ -18,7 +18,8 @@ def parse_leading_equals_int(c: Column | str) -> Column:
     non-numeric text gives NULL instead of failing the job under ANSI mode.
     """
     text = F.regexp_replace(col_of(c), r"^=", " ")
-    number = F.trim(text).try_cast("double")
+    is_number = F.trim(text).rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
+    number = F.when(is_number, F.trim(text).try_cast("double"))
     finite = number.isNotNull() & ~F.isnan(number) & (F.abs(number) < F.lit(2147483648.0))
     return F.when(finite, number.cast("int"))
 

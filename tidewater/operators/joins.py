@@ -19,8 +19,7 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    Only counts up to ``max_rows + 1`` rows, so the check stays cheap even
-    when the side turns out to be large.
+    The count is a parallel aggregate; pass stored or cached tables, which are
+    cheap to count.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

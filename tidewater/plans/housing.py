@@ -26,7 +26,7 @@ from tidewater.operators.cleaning import drop_incomplete
 from tidewater.operators.ranking import top_k_per_group
 from tidewater.plans.analytics import period_change_pct
 from tidewater.plans.reference_sql import ratio_half_up_sql
-from tidewater.session import read_table
+from tidewater.session import KEEP_ALL_FILES, read_table
 from tidewater.sources.files import read_tsv_gzip
 
 # Kept tracker columns and their types.
@@ -123,7 +123,7 @@ def start_market_ingest(
     NULL and extra ones are ignored.  The file source remembers the files it
     has loaded, and the file sink commits each batch once.
     """
-    files = spark.readStream.schema(MARKET_TABLE).parquet(landing)
+    files = spark.readStream.options(**KEEP_ALL_FILES).schema(MARKET_TABLE).parquet(landing)
     writer = (
         files.writeStream.format("parquet")
         .option("path", table_path)

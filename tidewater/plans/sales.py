@@ -81,7 +81,12 @@ def _cast(field: str) -> Column:
     text = _normalised(field)
     if FIELD_TYPES[field] == "date":
         return F.try_to_date(text, "yyyy-MM-dd")
-    return text.try_cast(FIELD_TYPES[field])
+    value = text.try_cast(FIELD_TYPES[field])
+    if FIELD_TYPES[field] == "string":
+        return value
+    # A cast rounds what does not fit the type; such a number has not converted.
+    exact = text.try_cast("decimal(38,18)") == value.cast("decimal(38,18)")
+    return F.when(exact, value)
 
 
 def _failed(field: str) -> Column:

@@ -136,12 +136,16 @@ def load_date_dim(spark: SparkSession, orders: DataFrame, warehouse: str) -> Dat
     bounds = orders.agg(F.min("order_dt").alias("lo"), F.max("order_dt").alias("hi")).first()
     if bounds["lo"] is None:
         return existing if existing is not None else spark.createDataFrame([], _date_schema())
-    anchor = bounds["lo"]
+    low, high = bounds["lo"], bounds["hi"]
+    anchor = low
     if existing is not None:
-        prior = existing.agg(F.min("order_dt").alias("a")).first()["a"]
-        anchor = prior if prior is not None else anchor
+        prior = existing.agg(F.min("order_dt").alias("lo"), F.max("order_dt").alias("hi")).first()
+        if prior["lo"] is not None:
+            anchor = prior["lo"]
+            # Reach up to the stored days, so that no gap stays between two loads.
+            low, high = min(low, prior["hi"]), max(high, prior["lo"])
     days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]), F.expr("INTERVAL 1 DAY"))).alias("order_dt")
+        F.explode(F.sequence(F.lit(low), F.lit(high), F.expr("INTERVAL 1 DAY"))).alias("order_dt")
     )
     d = F.col("order_dt")
     derived = {
@@ -202,9 +206,12 @@ def load_fact(spark: SparkSession, orders: DataFrame, dims: dict[str, DataFrame]
     carried = None
     if existing is not None:
         slices = rows.select("region_id_fk", "date_id_fk").distinct()
-        touched_days = existing.join(slices.select("date_id_fk").distinct(), "date_id_fk", "left_semi")
-        carried = touched_days.join(slices, ["region_id_fk", "date_id_fk"], "left_anti").select(*STORED_FACT_COLUMNS)
-        old = touched_days.join(slices, ["region_id_fk", "date_id_fk"], "left_semi").select(
+        # Orders without a day form a slice of their own, which equality would never match.
+        days = slices.select("date_id_fk").distinct()
+        touched_days = existing.join(days, existing["date_id_fk"].eqNullSafe(days["date_id_fk"]), "left_semi")
+        replaced = touched_days["region_id_fk"].eqNullSafe(slices["region_id_fk"]) & touched_days["date_id_fk"].eqNullSafe(slices["date_id_fk"])
+        carried = touched_days.join(slices, replaced, "left_anti").select(*STORED_FACT_COLUMNS)
+        old = touched_days.join(slices, replaced, "left_semi").select(
             "region_id_fk", SOURCE_KEY, F.col("order_id_pk").alias("_old_pk")
         )
         rows = rows.join(old, ["region_id_fk", SOURCE_KEY], "left")

@@ -23,11 +23,18 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("spark.checkpoint.dir must name a folder that the whole cluster shares")
         configured = tempfile.mkdtemp(prefix="tidewater-checkpoints-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+#: Spark's file streams skip files this much older than the newest one and forget names after that time.
+#: Landed files may come late by any amount, and none may be read twice, so no stream uses the default of a week.
+KEEP_ALL_FILES = {"maxFileAge": "36500d"}
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -21,6 +21,7 @@ from tidewater.operators.changes import apply_changes, live_rows
 from tidewater.plans.cdc import change_events, decode_envelopes
 from tidewater.sinks.versioned import BucketedStateTable
 from tidewater.sources import fs
+from tidewater.session import KEEP_ALL_FILES
 
 ONE_MIB = 1 << 20
 
@@ -33,6 +34,7 @@ def read_change_files(spark: SparkSession, landing: str, max_bytes_per_batch: in
     """
     files = (
         spark.readStream.format("text")
+        .options(**KEEP_ALL_FILES)
         .option("wholetext", True)
         .option("maxBytesPerTrigger", max_bytes_per_batch)
         .load(landing)

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from tidewater.session import KEEP_ALL_FILES
 
 ONE_MIB = 1 << 20
 
 
 def read_record_files(spark: SparkSession, landing: str, max_bytes: int = ONE_MIB, fmt: str = "text") -> DataFrame:
     """Stream of records from files landing in a folder, at most ``max_bytes`` per micro-batch."""
-    return spark.readStream.format(fmt).option("maxBytesPerTrigger", max_bytes).load(landing)
+    return spark.readStream.options(**KEEP_ALL_FILES).format(fmt).option("maxBytesPerTrigger", max_bytes).load(landing)
 
 
 def deliver(

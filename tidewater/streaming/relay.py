@@ -25,6 +25,7 @@ from tidewater.plans.relay import (
     relay_queue_messages,
 )
 from tidewater.sources import fs
+from tidewater.session import KEEP_ALL_FILES
 
 TOPIC_SCHEMA = "key string, value string, batch_id long, message_id string"
 
@@ -35,7 +36,7 @@ def _batch_dir(path: str, batch_id: int) -> str:
 
 def read_batches(spark: SparkSession, landing: str, max_files: int = 100) -> DataFrame:
     """Stream of message batches (rows of the batch table) landing as Parquet files."""
-    return spark.readStream.schema(BATCH_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(landing)
+    return spark.readStream.options(**KEEP_ALL_FILES).schema(BATCH_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(landing)
 
 
 def start_queue_relay(
@@ -55,9 +56,10 @@ def start_queue_relay(
         relayed = relay_queue_messages(batch).persist()
         relayed.write.mode("overwrite").parquet(_batch_dir(log_path, batch_id))
         records = as_topic_records(relayed)
-        records.write.mode("overwrite").parquet(_batch_dir(topic_path, batch_id))
         if kafka_options:
             records.select("key", F.unbase64("value").alias("value")).write.format("kafka").options(**kafka_options).save()
+        # The folder marks the batch as done, so it comes last.
+        records.write.mode("overwrite").parquet(_batch_dir(topic_path, batch_id))
         relayed.unpersist()
 
     writer = batches.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -94,7 +96,7 @@ def start_topic_to_archive(
     A first-stage batch re-written after a crash reappears as new files; the
     stage skips messages its log already holds for the same queue batches.
     """
-    records = spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", True).parquet(topic_path)
+    records = spark.readStream.options(**KEEP_ALL_FILES).schema(TOPIC_SCHEMA).option("recursiveFileLookup", True).parquet(topic_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         status, document = decode_topic_value("value")
@@ -127,6 +129,9 @@ def read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(log_path)
 
 
+JOB_LOG_SCHEMA = "message_id string, status string, document string, batch int, batch_id long"
+
+
 def read_job_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The archive log of the two-stage job, partitioned by micro-batch and queue batch id.
 
@@ -135,4 +140,4 @@ def read_job_log(spark: SparkSession, log_path: str) -> DataFrame:
     de-duplication read grows with the batches a micro-batch carries, not
     with the whole log.
     """
-    return spark.read.parquet(log_path)
+    return spark.read.schema(JOB_LOG_SCHEMA).parquet(log_path)
