@@ -208,7 +208,7 @@ def drop_near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SHINGL
     """
     found = _described(docs, percent, size, id_col, text_col)
     others = found.where(~F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("key").alias("_key")).distinct()
-    return docs.join(broadcast_if_small(others), text_key(id_col, text_col) == F.col("_key"), "left_anti")
+    return docs.join(broadcast_if_small(others), text_key(id_col, text_col) == others["_key"], "left_anti")
 
 
 def _described(docs: DataFrame, percent: int, size: int, id_col: str, text_col: str) -> DataFrame:

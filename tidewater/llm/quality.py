@@ -171,7 +171,8 @@ def fit_quality(statistics: DataFrame, examples: DataFrame, id_col: str = "doc_i
 
     moments = _summed(labelled, lambda x, y: np.vstack([np.full(x.shape[1], len(x)), np.full(x.shape[1], y.sum()), x.sum(0), (x**2).sum(0)]))
     if not len(moments):
-        moments = np.vstack([np.ones((1, 1)), np.full((1, 1), 0.5), np.zeros((2, 1))])
+        width = text_statistics(pa.array([""])).shape[1]
+        moments = np.vstack([np.ones(width), np.full(width, 0.5), np.zeros((2, width))])
     n, positive, total, squares = moments
     center = total / n
     scale = np.sqrt(np.maximum(squares / n - center**2, 0)) + 1e-3
