@@ -30,6 +30,7 @@ from tidewater.operators.joins import broadcast_if_small
 from tidewater.session import work_dir
 
 MAX_FILE_BYTES = 1 << 30
+TASK_BYTES = 16 << 20
 MAX_GAP_BYTES = 64 << 10
 MAX_READ_BYTES = 8 << 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -196,7 +197,9 @@ def read_archives(index: DataFrame) -> DataFrame:
                 yield _batch(rows, _RECORDS)
                 wanted = wanted[n:]
 
-    places = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # Index rows are tiny next to what they point to, so tasks are counted by the bytes they will read.
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    places = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return places.mapInArrow(fetch, _RECORDS)
 
 
