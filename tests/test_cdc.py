@@ -119,6 +119,27 @@ def test_replica_edge_cases(spark):
     assert got == {7: ("Moved", "M"), 2: ("Back", "Z")}
 
 
+def test_decode_takes_one_object_per_line(spark):
+    # Change-log lines made up for the test.
+    one = '{"type": "WriteRowsEvent", "row": {"values": {"PersonID": 1, "FullName": "%s", "City": "Rome"}}}'
+    plain = one % "Ann"
+    lines = [
+        (plain, "Ann"),
+        (f"  {plain} ", "Ann"),
+        (plain.replace('"', "'").replace("Ann", r"O\'Hara"), "O'Hara"),
+        (one % r"A\u00e9\\x", "A\u00e9\\x"),
+        (plain + plain, None),
+        (f"{plain}, {plain}", None),
+        (f"{plain}] [{plain}", None),
+        (f'{plain}, "x": {plain}', None),
+        (one % r"\x41nn", None),
+        (None, None),
+    ]
+    table = spark.createDataFrame([("log", i, line) for i, (line, _) in enumerate(lines)], "file_name string, line_no long, line string")
+    got = {r["line_no"]: (r["status"], r["full_name"], r["raw"]) for r in cdc.decode_envelopes(table).collect()}
+    assert got == {i: ("ok", name, None) if name else ("reject", None, line) for i, (line, name) in enumerate(lines)}
+
+
 def test_encode_round_trips(spark, lines):
     decoded = cdc.decode_envelopes(lines).where(F.col("status") == "ok")
     encoded = cdc.encode_envelopes(decoded)

@@ -65,18 +65,32 @@ def _op_of(type_col: Column) -> Column:
     return expr
 
 
+# JSON as the change log writes it: strings may have single quotes, in which an apostrophe is escaped.
+LOG_JSON = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
+LOG_ESCAPES = r"""\\["'\\/bfnrtu]"""
+
+
+def _is_one_value(line: Column) -> Column:
+    """True when nothing follows the first value of a line and all its escapes are known.
+
+    The parser stops after one value, so the line must also parse as the only
+    member of an array and of an object.
+    """
+    in_array = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>", LOG_JSON)
+    in_object = F.from_json(F.concat(F.lit('{"v":'), line, F.lit("}")), "v string", LOG_JSON)
+    other_escapes = F.contains(F.regexp_replace(line, LOG_ESCAPES, ""), F.lit("\\"))
+    return F.coalesce((F.size(in_array) == 1) & in_object["v"].isNotNull() & ~other_escapes, F.lit(False))
+
+
 def decode_envelopes(lines: DataFrame) -> DataFrame:
-    """One typed change (or reject) per distinct (file_name, line_no) of a change-log table."""
+    """One typed change (or reject) per distinct (file_name, line_no) of a change-log table.
+
+    A line that holds anything besides one object is a reject.
+    """
     distinct = lines.dropDuplicates(["file_name", "line_no"])
     parsed = distinct.withColumn(
         "_e",
-        F.from_json(
-            F.col("line"), ENVELOPE, {
-                "columnNameOfCorruptRecord": "_corrupt",
-                "allowSingleQuotes": "true",
-                "allowBackslashEscapingAnyCharacter": "true",
-            }
-        ),
+        F.from_json(F.col("line"), ENVELOPE, {"columnNameOfCorruptRecord": "_corrupt", **LOG_JSON}),
     )
     e = F.col("_e")
     op = _op_of(e["type"])
@@ -87,6 +101,7 @@ def decode_envelopes(lines: DataFrame) -> DataFrame:
         & e["_corrupt"].isNull()
         & F.startswith(shaped, F.lit("{"))
         & F.endswith(shaped, F.lit("}"))
+        & _is_one_value(F.col("line"))
     )
     complete = (
         F.when(op.isin("insert", "delete"), values["PersonID"].isNotNull())
