@@ -140,13 +140,21 @@ def test_decode_takes_one_object_per_line(spark):
     assert got == {i: ("ok", name, None) if name else ("reject", None, line) for i, (line, name) in enumerate(lines)}
 
 
+def test_encode_keeps_the_before_image(spark):
+    # A change-log line made up for the test.
+    images = {"before_values": {"PersonID": 1, "FullName": "Ann", "City": "Rome"}, "after_values": {"PersonID": 1, "FullName": "Ann", "City": "Oslo"}}
+    line = json.dumps({"type": "UpdateRowsEvent", "row": images})
+    table = spark.createDataFrame([("log", 0, line)], "file_name string, line_no long, line string")
+    assert json.loads(cdc.encode_envelopes(cdc.decode_envelopes(table)).first()["line"])["row"] == images
+
+
 def test_encode_round_trips(spark, lines):
     decoded = cdc.decode_envelopes(lines).where(F.col("status") == "ok")
     encoded = cdc.encode_envelopes(decoded)
     for r in encoded.limit(50).collect():
         json.loads(r["line"])
     again = cdc.decode_envelopes(encoded)
-    cols = ["file_name", "line_no", "status", "op", "person_id", "before_person_id", "full_name", "city"]
+    cols = ["file_name", "line_no", "status", "op", "person_id", "before_person_id", "full_name", "city", "before_full_name", "before_city"]
     assert decoded.select(*cols).exceptAll(again.select(*cols)).count() == 0
     assert again.select(*cols).exceptAll(decoded.select(*cols)).count() == 0
 

@@ -85,7 +85,9 @@ def _is_one_value(line: Column) -> Column:
 def decode_envelopes(lines: DataFrame) -> DataFrame:
     """One typed change (or reject) per distinct (file_name, line_no) of a change-log table.
 
-    A line that holds anything besides one object is a reject.
+    A line that holds anything besides one object is a reject.  Besides
+    ``DECODED_COLUMNS`` there are ``before_full_name`` and ``before_city``, the
+    rest of an update's before image.
     """
     distinct = lines.dropDuplicates(["file_name", "line_no"])
     parsed = distinct.withColumn(
@@ -120,6 +122,8 @@ def decode_envelopes(lines: DataFrame) -> DataFrame:
         F.when(valid, image["FullName"]).alias("full_name"),
         F.when(valid, image["City"]).alias("city"),
         F.when(~valid, F.col("line")).alias("raw"),
+        F.when(valid & (op == "update"), before["FullName"]).alias("before_full_name"),
+        F.when(valid & (op == "update"), before["City"]).alias("before_city"),
     )
 
 
@@ -130,8 +134,8 @@ def encode_envelopes(changes: DataFrame, schema: str = "crm_schema", table: str
     )
     before = F.struct(
         F.col("before_person_id").alias("PersonID"),
-        F.lit(None).cast("string").alias("FullName"),
-        F.lit(None).cast("string").alias("City"),
+        F.col("before_full_name").alias("FullName"),
+        F.col("before_city").alias("City"),
     )
     type_name = F.when(F.col("op") == "insert", "WriteRowsEvent").when(F.col("op") == "update", "UpdateRowsEvent").otherwise(
         "DeleteRowsEvent"
@@ -227,7 +231,7 @@ def frame_delivery_records(records: DataFrame) -> DataFrame:
 
 
 def run_cdc_envelope_decode(spark: SparkSession, root: str) -> DataFrame:
-    return decode_envelopes(read_table(spark, root, "person_changes"))
+    return decode_envelopes(read_table(spark, root, "person_changes")).select(DECODED_COLUMNS)
 
 
 def run_cdc_replica_apply(spark: SparkSession, root: str) -> DataFrame:
@@ -235,5 +239,5 @@ def run_cdc_replica_apply(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_cdc_envelope_encode(spark: SparkSession, root: str) -> DataFrame:
-    decoded = run_cdc_envelope_decode(spark, root).where(F.col("status") == "ok")
+    decoded = decode_envelopes(read_table(spark, root, "person_changes")).where(F.col("status") == "ok")
     return encode_envelopes(decoded)
