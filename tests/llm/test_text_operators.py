@@ -77,6 +77,25 @@ def test_near_copies_match_all_pairs(docs, nothing, texts):
     assert near_copies.near_copies(nothing).count() == 0
 
 
+def test_groups_larger_than_a_block_keep_every_link(spark):
+    """Chains and a dense cluster of made-up texts that all share words; the answer is the same whatever the block size."""
+    pick = random.Random(9)
+    base = sentence(80, 120).split()
+    rows, chain = [], base
+    for i in range(60):
+        words = list(base)
+        words[pick.randrange(120)] = f"w{i}"
+        rows.append((i, " ".join(words)))
+    for i in range(60, 90):
+        chain = [*chain[3:], f"c{i}", f"d{i}", f"e{i}"]
+        rows.append((i, " ".join(chain)))
+    rows += [(i, " ".join(base[:40] + sentence(i, 80).split())) for i in range(90, 110)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = {i: r["component_id"] for i, r in by_id(near_copies.near_copies(docs)).items()}
+    assert whole == {i: 0 if i < 90 else i for i in range(110)}
+    assert {i: r["component_id"] for i, r in by_id(near_copies.near_copies(docs, block_sets=7)).items()} == whole
+
+
 def test_similar_sets_search_equals_comparison_of_all():
     draw = np.random.default_rng(5)
     base = np.unique(draw.integers(0, 2**60, 60).astype(np.uint64))

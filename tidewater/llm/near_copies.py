@@ -6,8 +6,8 @@ by hash, rules out most documents without error.  The rest fall into groups
 that share rare shingles.  Inside a group the links are found by a search for
 sets with enough common elements: for each set the short inverted lists are
 merged, which leaves few candidates, and the long lists are only probed for
-those.  Large groups are searched in blocks.  Links are reported as components,
-never as all pairs.
+those.  Large groups are searched in blocks, see ``_links``.  Links are reported
+as components, never as all pairs.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.anchors import is_member, repeated_anchors, text_key, with_repeated_anchors
 from tidewater.llm.arrays import RollingHash, chunks, spread, text_bytes, word_hashes, words
 from tidewater.llm.graphs import components
+from tidewater.llm.storage import stored
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.session import work_dir
 
@@ -30,7 +31,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 SMALL_SET = 80
 SAMPLED = 5 / 16
-BLOCK_SETS = 8192
+BLOCK_SETS = 2048
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -166,17 +167,14 @@ def _rare_groups(candidates: DataFrame, percent: int) -> DataFrame:
     return components(rare.join(heads, "shingle").where("row > head").select("row", "head")).select(F.col("node").alias("row"), F.col("component").alias("group"))
 
 
-def _links(candidates: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links between candidates of a group, enough to connect all that are similar."""
-    blocks = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
-    rows = (
-        candidates.select("row", "shingles")
-        .join(groups, "row")
-        .join(blocks, "group")
-        .withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "row", "shingles")
-    )
+def _links(candidates: DataFrame, groups: DataFrame, percent: int, block_sets: int) -> DataFrame:
+    """Links between candidates of a group, enough to connect all that are similar.
+
+    A group of more than ``block_sets`` is dealt into random blocks, twice, and
+    searched block by block.  That joins a large cluster at a cost in proportion
+    to its size.  What is left to find are links to sets outside the group's
+    largest cluster, so only those sets are compared with all blocks.
+    """
 
     def search(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -187,18 +185,63 @@ def _links(candidates: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
         links = similar_sets(sets, percent, block == low[0] if low[0] != high[0] else None)
         return pa.table({k: pa.array([row[link[i]] for link in links], pa.int64()) for i, k in enumerate(("a", "b"))})
 
-    return rows.groupBy("group", "low", "high").applyInArrow(search, "a long, b long")
+    def linked(rows: DataFrame) -> DataFrame:
+        held = candidates.select("row", "shingles").join(rows, "row")
+        return held.select("group", "low", "high", "block", "row", "shingles").groupBy("group", "low", "high").applyInArrow(search, "a long, b long")
+
+    def blocks_of(n: str) -> Column:
+        return F.ceil(F.col(n) / block_sets).cast("int")
+
+    blocks = stored(groups.groupBy("group").agg(F.count(F.lit(1)).alias("n")).withColumn("blocks", blocks_of("n")), "blocks")
+    dealt = (
+        groups.join(blocks, "group")
+        .withColumn("turn", F.explode(F.when(F.col("blocks") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+        .withColumn("block", (F.col("turn") * F.col("blocks") + F.pmod(F.xxhash64("row", "turn"), F.col("blocks"))).cast("int"))
+        .select("group", "row", "block", F.col("block").alias("low"), F.col("block").alias("high"))
+    )
+    found = stored(linked(dealt), "links")
+    large = blocks.where("blocks > 1")
+    if large.isEmpty():
+        return found
+
+    clusters = components(found)
+    rows = (
+        groups.join(large.select("group", "n"), "group")
+        .join(clusters, F.col("row") == F.col("node"), "left")
+        .select("group", "n", "row", F.coalesce("component", "row").alias("cluster"))
+    )
+    largest = (
+        rows.groupBy("group", "n", "cluster")
+        .agg(F.count(F.lit(1)).alias("held"))
+        .groupBy("group", "n")
+        .agg(F.max(F.struct("held", "cluster")).alias("top"))
+        .select("group", F.col("top.cluster").alias("main"), F.col("top.held").alias("inside"), (F.col("n") - F.col("top.held")).alias("outside"))
+        .where("outside > 0")
+        .select("group", "main", blocks_of("inside").alias("first"), blocks_of("outside").alias("others"))
+    )
+    is_main = F.col("cluster") == F.col("main")
+    place = F.xxhash64("row")
+    rest = (
+        rows.join(largest, "group")
+        .withColumn("block", F.when(is_main, F.pmod(place, "first")).otherwise(F.col("first") + F.pmod(place, "others")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.when(is_main, F.col("first")).otherwise(0), F.col("first") + F.col("others") - 1)))
+        .select("group", "row", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+    return found.union(linked(rest))
 
 
-def near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_copies(
+    docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text", block_sets: int = BLOCK_SETS
+) -> DataFrame:
     """The component of every document under links of at least ``percent`` per cent similarity.
 
     Columns: ``id_col``, ``n_shingles`` and ``component_id``, the smallest id
     reachable by links.  A document without words has no shingles and no links.
     Documents with equal sets are linked.  A row without an id belongs to the
-    component of its set, which is null if no other row has one.
+    component of its set, which is null if no other row has one.  ``block_sets``
+    bounds the sets that one task searches at a time and changes no result.
     """
-    return _described(docs, percent, size, id_col, text_col).select(F.col("id").alias(id_col), "n_shingles", "component_id")
+    return _described(docs, percent, size, id_col, text_col, block_sets).select(F.col("id").alias(id_col), "n_shingles", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -211,7 +254,7 @@ def drop_near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SHINGL
     return docs.join(broadcast_if_small(others), text_key(id_col, text_col) == others["_key"], "left_anti")
 
 
-def _described(docs: DataFrame, percent: int, size: int, id_col: str, text_col: str) -> DataFrame:
+def _described(docs: DataFrame, percent: int, size: int, id_col: str, text_col: str, block_sets: int = BLOCK_SETS) -> DataFrame:
     """``id``, ``key`` (see ``text_key``), ``n_shingles`` and ``component_id`` of every row."""
     spark = docs.sparkSession
     id_kind = docs.schema[id_col].dataType.simpleString()
@@ -233,7 +276,7 @@ def _described(docs: DataFrame, percent: int, size: int, id_col: str, text_col:
     distinct = rows.join(broadcast_if_small(copies), "key", "left_anti").select(F.lit(0).cast("long").alias("id"), "key", "text")
 
     candidates = _candidates(distinct, percent, size)
-    joined = components(_links(candidates, _rare_groups(candidates, percent), percent))
+    joined = components(_links(candidates, _rare_groups(candidates, percent), percent, block_sets))
     members = candidates.select("row", "set_id").join(joined, F.col("row") == F.col("node")).join(sets.select("set_id", "first_id"), "set_id")
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     linked = members.join(smallest, "component").select("set_id", "component_id").distinct()
