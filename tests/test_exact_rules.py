@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from tidewater.functions.codecs import is_complete_json
 from tidewater.functions.numbers import avg_half_up
 from tidewater.functions.text import parse_leading_equals_int
-from tidewater.plans.analytics import top_client_by_engaged_users
-from tidewater.plans.sales import FIELD_TYPES, bad_fields
+from tidewater.plans.analytics import retention_ratio, top_client_by_engaged_users
+from tidewater.plans.sales import FIELD_TYPES, bad_fields, load_exchange_rates, read_exchange_rate_csv
 
 
 def test_only_one_whole_json_value_is_complete(spark):
@@ -41,3 +41,22 @@ def test_numbers_that_do_not_fit_their_type_are_reported(spark):
     schema = "source_country string, stg_file_name string, stg_row_number long, " + ", ".join(f"{f} string" for f in FIELD_TYPES)
     raw = spark.createDataFrame([("US", "f", 1, *fields.values())], schema)
     assert {r["failed_field"] for r in bad_fields(raw).collect()} == {"quantity", "unit_price"}
+
+
+def test_user_retention_compares_the_next_month_with_the_base_month(spark):
+    seen = {
+        "a": {1: ["2000-12", "2001-01", "2001-02"], 2: ["2000-12", "2001-01"], 3: ["2000-12", "2001-02"], 4: ["2000-12"]},
+        "b": {5: ["2000-12"]},
+        "c": {6: ["2001-01", "2001-02"]},
+    }
+    rows = [(account, user, month) for account, users in seen.items() for user, months in users.items() for month in months]
+    activity = spark.createDataFrame([*rows, rows[0], ("a", None, "2001-03")], "account string, user_id long, month string")
+    found = {r["account_id"]: r["retention_rate"] for r in retention_ratio(activity, "account", "month", level="user").collect()}
+    # Account a keeps 3 of 4 users after December and 1 of 2 after January.
+    assert found == {"a": 4 / 6, "b": 0.0}
+
+
+def test_exchange_rates_load_from_their_file(spark, tmp_path):
+    (tmp_path / "rates.csv").write_text("Date,USD,INR,EUR\n31/12/2022,1,82.5,\n01/01/2023,1,82.7,0.93\n01/01/2023,1,82.7,0.93\n")
+    rates = load_exchange_rates(read_exchange_rate_csv(spark, str(tmp_path / "rates.csv"))).orderBy("rate_date").collect()
+    assert [(str(r[0]), *[None if v is None else float(v) for v in r[1:]]) for r in rates] == [("2022-12-31", 1, 82.5, None), ("2023-01-01", 1, 82.7, 0.93)]
