@@ -1,7 +1,9 @@
 import base64
 import os
 import shutil
+import time
 
+from tidewater.plans.housing import MARKET_TABLE, start_market_ingest
 from tidewater.streaming import cdc_replica, relay
 
 
@@ -56,3 +58,24 @@ def test_replica_stream_survives_restart_and_relanding(spark, tmp_path):
     assert got == {2: ("B2", "Y2")}
     rej = spark.read.parquet(rejects).collect()
     assert [(r["file_name"], r["line_no"]) for r in rej] == [("f1", 3)]
+
+
+def test_market_ingest_loads_late_files_once(spark, tmp_path):
+    landing, table, ckpt = (str(tmp_path / n) for n in ("landing", "table", "ckpt"))
+    os.makedirs(landing)
+    days = 86400
+
+    def land(name, city, age_days):
+        spark.createDataFrame([(city,)], "city string").coalesce(1).write.parquet(f"{tmp_path}/made-{city}")
+        part = next(f for f in os.listdir(f"{tmp_path}/made-{city}") if f.endswith(".parquet"))
+        shutil.copy(f"{tmp_path}/made-{city}/{part}", f"{landing}/{name}")
+        os.utime(f"{landing}/{name}", (time.time() - age_days * days,) * 2)
+
+    land("new.parquet", "Oslo", 0)
+    start_market_ingest(spark, landing, table, ckpt).awaitTermination()
+    land("late.parquet", "Bergen", 30)
+    start_market_ingest(spark, landing, table, ckpt).awaitTermination()
+    # The late file is landed again, stamped a month later.
+    os.utime(f"{landing}/late.parquet")
+    start_market_ingest(spark, landing, table, ckpt).awaitTermination()
+    assert sorted(r["city"] for r in spark.read.schema(MARKET_TABLE).parquet(table).collect()) == ["Bergen", "Oslo"]
