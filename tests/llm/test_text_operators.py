@@ -186,6 +186,16 @@ def test_packing_keeps_every_token_once(docs, nothing, texts):
     assert packing.pack_documents(nothing, packing.tokenizer_file()).count() == 0
 
 
+def test_single_words_get_the_ids_of_the_whole_tokenizer():
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(packing.tokenizer_file())
+    words = packing.WordTokens(whole, np.uint16)
+    letters = [chr(c) for c in range(0x21, 0x250) if chr(c).isalpha()]
+    for word in ["nº", "µm", "1ª,", "J\u030cx", "\u095c!", *letters, *[f"N{c}a." for c in letters]]:
+        assert np.frombuffer(words[word.encode()], np.uint16).tolist() == whole.encode(word, add_special_tokens=False).ids, word
+
+
 def test_hilbert_neighbours_touch():
     points = np.array([(x, y, z) for x in range(8) for y in range(8) for z in range(8)])
     order = points[np.argsort(packing.hilbert_keys(points, 3))]

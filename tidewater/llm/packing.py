@@ -48,15 +48,17 @@ class WordTokens(dict):
 
     def __init__(self, tokenizer: Tokenizer, id_type: type):
         self._whole, self._merge, self._type = tokenizer, tokenizer.model.tokenize, id_type
-        letters = [chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha()]
+        self._normal = tokenizer.normalizer.normalize_str
+        letters = [chr(c) for c in range(0x80, 0x100) if chr(c).isalpha()]
         self._as_bytes = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
 
     def __missing__(self, word: bytes) -> bytes:
         if b"<" in word:  # it may hold the name of a special token
             return self._keep(word, self._whole.encode(word.decode(), add_special_tokens=False).ids)
-        plain = word.lower().rstrip(_MARKS)
+        # Accents are joined to letters before case is dropped, and some join only small letters.
+        plain = (word if max(word.decode()) >= "\u0300" else word.lower()).rstrip(_MARKS)
         text = plain.decode()
-        if plain != word and text[-1:].isalpha():
+        if plain != word and self._normal(text)[-1:].isalpha():
             tail = word[len(plain) :]
             return self._keep(word, self[plain] + (self[tail] if tail else b""))
         if plain == word and text.isalpha() and max(text) <= "\xff":
