@@ -1,11 +1,10 @@
 """Repeated passages: word runs that an earlier document has already.
 
-Seeds are the anchors that documents with different ids share.  Each seed is
-extended word by word in both directions as long as the run of ``length`` words
-around it starts in a document with a smaller id too; neighbouring runs merge
-into maximal passages.  Runs are compared through their hashes, grouped by
-Spark, so a passage found in a third of all documents is counted where it is
-read and never listed pair by pair.
+Documents are searched around the anchors that documents with different ids
+share.  Every run of ``length`` words there is hashed, and it is repeated if it
+starts in a document with a smaller id too; neighbouring runs merge into maximal
+passages.  Hashes are grouped by Spark, so a passage found in a third of all
+documents is counted where it is read and never listed pair by pair.
 """
 
 from __future__ import annotations
