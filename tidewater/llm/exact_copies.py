@@ -1,11 +1,12 @@
-"""Exact copies of texts, found through an extendible-hash index on shared storage.
+"""Exact copies of texts, and an extendible-hash index of the distinct ones on shared storage.
 
+Copies are settled by grouping rows on the text itself; the index is written
+from the groups, and rows find their entry by address and digest.
 Every distinct text has one entry, addressed by a 64-bit hash of its bytes.
 The address space is halved wherever a bucket would hold more than its
 capacity, so a directory of address prefixes says which bucket holds an
 address.  Writing tasks own ranges of buckets.  Different texts with the same
-address are chained as separate entries, because entries are grouped by the
-text itself, byte for byte.
+address are separate entries.
 
 Copies are counted before they are shuffled, so a text repeated in a third of
 all rows costs each task one entry.  A null text counts as an empty one.
