@@ -228,6 +228,14 @@ def test_languages_are_told_apart(spark, docs):
     assert {odd[i]["lang_pred"] for i in (5, 6, 7)} == {languages.UNKNOWN}
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    openings = {"v": "0123 " * 300, "c": "menu login " * 150}
+    rows = [(i, openings[lang] + sentence(i, 400).replace("a", lang), lang) for i, lang in enumerate(["v", "c"] * 5)]
+    samples = languages.language_samples(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(samples) == ["c", "v"]
+    assert samples["c"].count(b"menu") < len(samples["c"].split()) * 0.4
+
+
 def test_quality_learns_from_examples(spark, docs):
     rows = [(i, sentence(i, 50) if i % 2 else "BUY!! " * (20 + i), i % 2) for i in range(300)]
     df = spark.createDataFrame(rows, "doc_id long, text string, quality int")

@@ -8,18 +8,20 @@ as small, the document can be rejected.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import chunks
 
 SAMPLE_DOCUMENTS = 256
 SAMPLE_CHARACTERS = 1000
+PIECES = 4
 LEVEL = 3
 UNKNOWN = "und"
 
@@ -32,6 +34,14 @@ def plain_words(text: str) -> bytes:
     return _OTHER.sub(" ", text.lower()).encode()
 
 
+def _spread(text: Column, characters: int) -> Column:
+    """About ``characters`` of a text: one piece from a seeded place in each of ``PIECES`` equal parts, or all of a shorter text."""
+    size, part, seed = math.ceil(characters / PIECES), F.length(text) / PIECES, F.xxhash64(text)
+    shifts = [F.pmod(F.xxhash64(F.lit(i), seed), F.lit(2**20)) / 2**20 for i in range(PIECES)]
+    starts = [F.floor(part * i + shift * F.greatest(part - size, F.lit(0))).cast("int") + 1 for i, shift in enumerate(shifts)]
+    return F.when(F.length(text) <= characters, text).otherwise(F.concat_ws(" ", *[F.substring(text, start, F.lit(size)) for start in starts]))
+
+
 def language_samples(
     examples: DataFrame,
     documents: int = SAMPLE_DOCUMENTS,
@@ -43,13 +53,15 @@ def language_samples(
     """Dictionary text of each language in ``examples``.
 
     The sample is bounded: at most ``documents`` seeded choices per language,
-    ``characters`` of each.  Rows without text or language are left out, and
-    repeated texts count once.
+    ``characters`` of each, taken from places throughout its letters, so that
+    what texts open with does not stand for them.  Rows without a letter or
+    language are left out, and repeated texts count once.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(1), "id"), "text")
     chosen = (
-        examples.select(F.col(id_col).alias("id"), F.substring(text_col, 1, characters).alias("text"), F.col(lang_col).alias("lang"))
-        .where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
+        examples.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
+        .select(F.col(id_col).alias("id"), F.regexp_replace(text_col, r"[^\p{L}]+", " ").alias("letters"), F.col(lang_col).alias("lang"))
+        .select("id", _spread(F.col("letters"), characters).alias("text"), "lang")
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= documents)
     )
