@@ -173,6 +173,15 @@ def test_mix_meets_targets(docs, nothing):
     assert mixing.mix_documents(nothing, mixing.mixing_plan(nothing, alternating_weights)).count() == 0
 
 
+def test_mix_splits_one_document_of_a_source_at_most(spark):
+    texts = [f" {i}\n\n" + "\n".join(sentence(i, 40).split()) for i in range(60)]
+    docs = spark.createDataFrame([(None, t, "s") for t in texts], "doc_id long, text string, source string")
+    mixed = [r["text"] for r in mixing.mix_documents(docs, mixing.mixing_plan(docs, lambda sources: [1.0], 0.51, 1.0)).collect()]
+    parts = [t for t in mixed if t not in texts]
+    assert len(parts) == 1 and any(t.startswith(parts[0] + "\n") for t in texts)
+    assert abs(sum(len(t.split()) for t in mixed) - 0.51 * 60 * 41) <= 2
+
+
 def test_packing_keeps_every_token_once(docs, nothing, texts):
     from tokenizers import Tokenizer
 

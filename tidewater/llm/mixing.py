@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-BINS = 4096
+BLANK = r"[\x20\x09-\x0D]+"
+BIN_BITS = 12
 
 
 def word_count(text: Column) -> Column:
@@ -51,8 +52,30 @@ def water_fill(sizes: list[float], weights: list[float], total: float, max_epoch
     return shares
 
 
-def _bin(id_col: str, seed: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(BINS)).cast("int")
+def first_words(text: Column, n: Column) -> Column:
+    """A text up to its ``n``-th word, with its own white space; it must have more words than that."""
+    opening = text.rlike(f"^{BLANK}").cast("int")
+    rest = F.element_at(F.split(text, BLANK, (n + 1 + opening).cast("int")), -1)
+    return F.regexp_replace(F.substring(text, F.lit(1), F.length(text) - F.length(rest)), f"{BLANK}$", "")
+
+
+def _place(id_col: str, text_col: str, seed: int) -> Column:
+    """A document's place in the seeded order in which a source's documents are taken once more."""
+    return F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
+
+
+def _edges(sizes: DataFrame, wanted: DataFrame, order: str) -> DataFrame:
+    """Where the running sum of ``size`` in ``order`` passes what is ``wanted`` (columns ``s`` and ``extra``) of each source.
+
+    Columns: ``s``, ``edge``, ``extra`` (what is still wanted there) and ``held`` (the size there).
+    """
+    before = Window.partitionBy("source").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        sizes.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
+        .join(F.broadcast(wanted.select("s", "extra")), F.col("source").eqNullSafe(F.col("s")))
+        .where("before <= extra AND extra < before + size")
+        .select("s", F.col(order).alias("edge"), (F.col("extra") - F.col("before")).alias("extra"), F.col("size").alias("held"))
+    )
 
 
 def mixing_plan(
@@ -70,13 +93,18 @@ def mixing_plan(
     ``weigh`` gets the sources in code-point order, null last, and returns their
     weights.  The mix holds ``share`` times all words.  Columns: ``source``,
     ``source_size``, ``target`` (both in words), ``epochs`` (whole repetitions),
-    ``edge_bin`` and ``edge_share``: documents are dealt to ``BINS`` seeded bins;
-    those in bins before the edge are taken once more, those in the edge bin in
-    part.
+    ``edge_place`` and ``edge_share``: documents have a seeded order; those before
+    the edge are taken once more, and the one at the edge in part.
+
+    The edge is first looked for among bins of that order, then among the
+    documents of one bin.
     """
     spark = docs.sparkSession
+    place = _place(id_col, text_col, seed)
+    in_bin = F.shiftright("place", 64 - BIN_BITS)
+    placed = docs.select(F.col(source_col).alias("source"), place.alias("place"), F.col(text_col).alias("text"))
     binned = (
-        docs.select(F.col(source_col).alias("source"), _bin(id_col, seed).alias("bin"), word_count(F.col(text_col)).alias("size"))
+        placed.select("source", in_bin.alias("bin"), word_count(F.col("text")).alias("size"))
         .groupBy("source", "bin")
         .agg(F.sum("size").alias("size"))
         .cache()
@@ -90,30 +118,28 @@ def mixing_plan(
         epochs = int(target / size + 1e-12) if size else 0
         rows.append((source, size, float(target), epochs, max(0.0, target - epochs * size)))
     wanted = spark.createDataFrame(rows, "source string, source_size long, target double, epochs int, extra double")
-    before = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    edges = (
-        binned.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
-        .join(F.broadcast(wanted.withColumnRenamed("source", "s")), F.col("source").eqNullSafe(F.col("s")))
-        .where("before <= extra AND extra < before + size")
-        .groupBy("source")
-        .agg(F.min(F.struct(F.col("bin"), ((F.col("extra") - F.col("before")) / F.col("size")).alias("part"))).alias("edge"))
-        .withColumnRenamed("source", "s")
+    bins = _edges(binned, wanted.withColumnRenamed("source", "s"), "bin")
+    near = (
+        placed.join(F.broadcast(bins.select("s", "edge")), F.col("source").eqNullSafe(F.col("s")) & (in_bin == F.col("edge")))
+        .groupBy("source", "place")
+        .agg(F.sum(word_count(F.col("text"))).alias("size"))
     )
+    edges = _edges(near, bins, "place")
     return wanted.join(edges, F.col("source").eqNullSafe(F.col("s")), "left").select(
         "source",
         "source_size",
         "target",
         "epochs",
-        F.coalesce("edge.bin", F.lit(0)).alias("edge_bin"),
-        F.coalesce("edge.part", F.lit(0.0)).alias("edge_share"),
+        F.coalesce("edge", F.lit(-(2**63))).alias("edge_place"),
+        F.coalesce(edges["extra"] / F.col("held"), F.lit(0.0)).alias("edge_share"),
     )
 
 
-def _extra_words(size: Column, bin_number: Column) -> Column:
+def _extra_words(size: Column, place: Column) -> Column:
     """Words taken beyond whole repetitions."""
     return (
-        F.when(bin_number < F.col("edge_bin"), size)
-        .when(bin_number == F.col("edge_bin"), F.floor(size * F.col("edge_share")))
+        F.when(place < F.col("edge_place"), size)
+        .when(place == F.col("edge_place"), F.floor(size * F.col("edge_share")))
         .otherwise(F.lit(0))
     )
 
@@ -128,10 +154,10 @@ def mixed_sizes(
     mixed alike, and so are repeated rows.
     """
     sized = docs.select(
-        F.col(id_col), F.col(source_col).alias("s"), word_count(F.col(text_col)).alias("size"), _bin(id_col, seed).alias("bin")
+        F.col(id_col), F.col(source_col).alias("s"), word_count(F.col(text_col)).alias("size"), _place(id_col, text_col, seed).alias("place")
     )
     return sized.join(F.broadcast(plan), F.col("s").eqNullSafe(F.col("source"))).select(
-        id_col, "size", "source_size", "target", (F.col("size") * F.col("epochs") + _extra_words(F.col("size"), F.col("bin"))).alias("taken")
+        id_col, "size", "source_size", "target", (F.col("size") * F.col("epochs") + _extra_words(F.col("size"), F.col("place"))).alias("taken")
     )
 
 
@@ -140,25 +166,23 @@ def mix_documents(
 ) -> DataFrame:
     """The mixed corpus: one row for each repetition of a document, all columns as they came.
 
-    A partial repetition holds the document's first words, joined by blanks; an
-    ``n_chars`` column, if there is one, then gives its new length.
+    Documents are whole, but for one of each source where its target falls within
+    a document.  That one holds its first words; an ``n_chars`` column, if there
+    is one, then gives its new length.
     """
     columns = docs.columns
     own = F.struct(*[docs[c] for c in columns]).alias("row")
     size = word_count(F.col(f"row.{text_col}"))
     rows = (
-        docs.select(own, _bin(id_col, seed).alias("bin"))
+        docs.select(own, _place(id_col, text_col, seed).alias("place"))
         .withColumn("size", size)
         .join(F.broadcast(plan), F.col(f"row.{source_col}").eqNullSafe(F.col("source")))
-        .withColumn("extra", _extra_words(F.col("size"), F.col("bin")))
+        .withColumn("extra", _extra_words(F.col("size"), F.col("place")))
     )
     takes = F.concat(
         F.array_repeat(F.col("size"), F.col("epochs")), F.when(F.col("extra") > 0, F.array(F.col("extra"))).otherwise(F.array().cast("array<bigint>"))
     )
-    words = F.regexp_extract_all(F.col(f"row.{text_col}"), F.lit(WORD), F.lit(0))
-    text = F.when(F.col("take") == F.col("size"), F.col(f"row.{text_col}")).otherwise(
-        F.array_join(F.slice(words, 1, F.col("take").cast("int")), " ")
-    )
+    text = F.when(F.col("take") == F.col("size"), F.col(f"row.{text_col}")).otherwise(first_words(F.col(f"row.{text_col}"), F.col("take")))
     taken = rows.select("row", "size", F.explode(takes).alias("take")).withColumn("new_text", text)
     changed = F.col("take") < F.col("size")
 
