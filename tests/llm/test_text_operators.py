@@ -77,6 +77,12 @@ def test_near_copies_match_all_pairs(docs, nothing, texts):
     assert near_copies.near_copies(nothing).count() == 0
 
 
+def test_one_near_copy_stays_without_ids_of_their_own(spark):
+    rows = [(doc_id, f"{sentence(seed, 100)} end{i}") for doc_id, seed in ((None, 90), (7, 91)) for i in range(3)]
+    kept = near_copies.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(str(r["doc_id"]) for r in kept) == ["7", "None"]
+
+
 def test_groups_larger_than_a_block_keep_every_link(spark):
     """Chains and a dense cluster of made-up texts that all share words; the answer is the same whatever the block size."""
     pick = random.Random(9)

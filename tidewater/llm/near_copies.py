@@ -247,15 +247,17 @@ def near_copies(
 def drop_near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each component, the one with the smallest id; all columns as they came.
 
-    Rows that repeat both id and text are one document and stay or go together.
+    Where several texts have that id, or none has an id, the smallest
+    ``text_key`` decides.  Rows that repeat both id and text are one document and
+    stay or go together.
     """
     found = _described(docs, percent, size, id_col, text_col)
-    others = found.where(~F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("key").alias("_key")).distinct()
+    others = found.where("key != keep_key").select(F.col("key").alias("_key")).distinct()
     return docs.join(broadcast_if_small(others), text_key(id_col, text_col) == others["_key"], "left_anti")
 
 
 def _described(docs: DataFrame, percent: int, size: int, id_col: str, text_col: str, block_sets: int = BLOCK_SETS) -> DataFrame:
-    """``id``, ``key`` (see ``text_key``), ``n_shingles`` and ``component_id`` of every row."""
+    """``id``, ``key`` (see ``text_key``), ``n_shingles``, ``component_id`` and ``keep_key``, the key that stands for the component, of every row."""
     spark = docs.sparkSession
     id_kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), text_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
@@ -271,16 +273,21 @@ def _described(docs: DataFrame, percent: int, size: int, id_col: str, text_col:
     folder = work_dir(spark, "sets")
     rows.mapInArrow(describe, f"id {id_kind}, key long, n_shingles long, set_id binary").write.parquet(folder)
     described = spark.read.parquet(folder)
-    sets = described.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("first_id"), F.min("key").alias("first_key"), F.count(F.lit(1)).alias("copies"))
-    copies = described.join(sets.where("copies > 1"), "set_id").where("key != first_key").select("key").distinct()
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key")).alias("first")
+    sets = described.where("set_id IS NOT NULL").groupBy("set_id").agg(first, F.count(F.lit(1)).alias("copies"))
+    copies = described.join(sets.where("copies > 1"), "set_id").where(F.col("key") != F.col("first.key")).select("key").distinct()
     distinct = rows.join(broadcast_if_small(copies), "key", "left_anti").select(F.lit(0).cast("long").alias("id"), "key", "text")
 
     candidates = _candidates(distinct, percent, size)
     joined = components(_links(candidates, _rare_groups(candidates, percent), percent, block_sets))
-    members = candidates.select("row", "set_id").join(joined, F.col("row") == F.col("node")).join(sets.select("set_id", "first_id"), "set_id")
-    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    linked = members.join(smallest, "component").select("set_id", "component_id").distinct()
-    found = sets.select("set_id", "first_id").join(linked, "set_id", "left").select("set_id", F.coalesce("component_id", "first_id").alias("component_id"))
+    members = candidates.select("row", "set_id").join(joined, F.col("row") == F.col("node")).join(sets.select("set_id", "first"), "set_id")
+    smallest = members.groupBy("component").agg(F.min("first").alias("keep"))
+    linked = members.join(smallest, "component").select("set_id", "keep").distinct()
+    found = sets.select("set_id", "first").join(linked, "set_id", "left").select("set_id", F.coalesce("keep", "first").alias("keep"))
     return described.join(found, "set_id", "left").select(
-        "id", "key", "n_shingles", F.when(F.col("set_id").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id")
+        "id",
+        "key",
+        "n_shingles",
+        F.when(F.col("set_id").isNull(), F.col("id")).otherwise(F.col("keep.id")).alias("component_id"),
+        F.coalesce("keep.key", "key").alias("keep_key"),
     )
