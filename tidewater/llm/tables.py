@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import byte_repeats, exact_copies, languages, mixing, near_copies, packing, passages, quality, web_archives
+from tidewater.llm import byte_repeats, exact_copies, languages, mixing, near_copies, packing, passages, quality, web_archives, web_text
 from tidewater.session import read_table
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -78,3 +78,8 @@ def run_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
 def run_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The component of every document under links of at least 80 per cent similarity."""
     return near_copies.near_copies(read_table(spark, root, "documents"))
+
+
+def run_main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return web_text.main_texts(read_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
