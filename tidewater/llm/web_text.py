@@ -287,7 +287,8 @@ def templates(parsed: DataFrame, min_pages: int = MIN_PAGES, share: float = TEMP
     counts = stored(seen.distinct().groupBy("host", "key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages), "web-evidence")
     pages = counts.where(F.length("key") == 0).select("host", F.col("n").alias("pages"))
     constant = counts.where(F.length("key") > 0).join(pages, "host").where(F.col("n") >= share * F.col("pages"))
-    return wrappers.join(constant.groupBy("host").agg(F.collect_list("key").alias("template")), "host", "left")
+    # Written, so that its size is known before the pages are joined with it: few hosts are sent to all tasks.
+    return stored(wrappers.join(constant.groupBy("host").agg(F.collect_list("key").alias("template")), "host", "left"), "web-templates")
 
 
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
