@@ -3,15 +3,16 @@
 from pyspark.sql import functions as F
 
 from tidewater.functions.codecs import is_complete_json
-from tidewater.functions.numbers import avg_half_up
+from tidewater.functions.numbers import avg_half_up, decimal_ratio_half_up
 from tidewater.functions.text import parse_leading_equals_int
 from tidewater.plans.analytics import retention_ratio, top_client_by_engaged_users
-from tidewater.plans.sales import FIELD_TYPES, bad_fields, load_exchange_rates, read_exchange_rate_csv
+from tidewater.plans.sales import FIELD_TYPES, bad_fields, typed_orders, load_exchange_rates, read_exchange_rate_csv
+from tidewater.sources.staged import ORDER_FIELDS
 
 
 def test_only_one_whole_json_value_is_complete(spark):
-    good = ['{"a":1}', " [1, 2] ", "3", '"x"', "null"]
-    bad = ['{"a":1} xyz', '{"a":1}{"b":2}', "1 2", "1,2", "1],[2", '{"a":', "", "1}", "]"]
+    good = ['{"a":1}', '{"a":1,"a":{"b":2,"b":3}}', " [1, 2] ", "3", '"x"', "null"]
+    bad = ['{"a":1} xyz', '{"a":1}{"b":2}', "1 2", "1,2", "1],[2", '{"a":', "", "1}", "]", "{'a':1}", "NaN", '1,"w":2', None]
     rows = spark.createDataFrame([(t, t in good) for t in good + bad], "t string, want boolean")
     assert [r["t"] for r in rows.where(is_complete_json("t") != F.col("want")).collect()] == []
 
@@ -43,6 +44,24 @@ def test_numbers_that_do_not_fit_their_type_are_reported(spark):
     assert {r["failed_field"] for r in bad_fields(raw).collect()} == {"quantity", "unit_price"}
 
 
+def test_prices_may_have_38_digits(spark):
+    wide = {"9" * 38: True, "-" + "9" * 21: True, "9" * 30 + ".0": True, "9" * 39: False, "9" * 30 + ".5": False, "1e3": True, "12e-1": False}
+    fields = [None] * len(ORDER_FIELDS)
+    price = ORDER_FIELDS.index("unit_price")
+    rows = [("US", *fields[:price], text, *fields[price + 1 :], text, 1, None) for text in wide]
+    schema = "source_country string, " + ", ".join(f"{f} string" for f in ORDER_FIELDS) + ", stg_file_name string, stg_row_number long, stg_last_modified timestamp"
+    found = {r["stg_file_name"]: int(r["unit_price"]) for r in typed_orders(spark.createDataFrame(rows, schema)).collect()}
+    assert found == {text: int(float(text)) if "e" in text else int(text.split(".")[0]) for text, fits in wide.items() if fits}
+
+
+def test_large_amounts_convert_exactly(spark):
+    rows = [("99999999.99", "0.0050000", "19999999998.00000000"), ("92233720.37", "0.0005000", "184467440740.00000000"),
+            ("-99999999.99", "0.0000001", "-999999999900000.00000000"), ("0.01", "3.0000000", "0.00333333"), ("0.02", "3.0000000", "0.00666667"), ("1.00", "0.0000000", None)]
+    typed = spark.createDataFrame(rows, "a string, r string, want string").select(F.col("a").cast("decimal(10,2)").alias("a"), F.col("r").cast("decimal(10,7)").alias("r"), "want")
+    for row in typed.select("want", decimal_ratio_half_up("a", 2, "r", 7, 8).cast("decimal(23,8)").cast("string").alias("got")).collect():
+        assert row["got"] == row["want"]
+
+
 def test_user_retention_compares_the_next_month_with_the_base_month(spark):
     seen = {
         "a": {1: ["2000-12", "2001-01", "2001-02"], 2: ["2000-12", "2001-01"], 3: ["2000-12", "2001-02"], 4: ["2000-12"]},

@@ -31,14 +31,15 @@ def is_complete_json(text: Column | str) -> Column:
     """True when the text is exactly one complete JSON value (strict syntax).
 
     The parser stops after the first value, so the text must also parse inside
-    an array and inside an object: no rest of it can pass for both.  Documents
-    nested about a thousand levels deep and objects that repeat a key count as
+    an array and inside an object: no rest of it can pass for both.  Objects may
+    repeat a key.  Documents nested about a thousand levels deep count as
     incomplete.
     """
     text = col_of(text)
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return in_array.isNotNull() & in_object.isNotNull()
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_bad"}
+    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+    in_object = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, _bad string", strict)
+    return F.coalesce((F.size(in_array) == 1) & in_object.isNotNull() & in_object["_bad"].isNull(), F.lit(False))
 
 
 def single_line_json(text: Column | str) -> Column:

@@ -11,17 +11,22 @@ def decimal_ratio_half_up(num: str, num_scale: int, den: str, den_scale: int, sc
 
     Spark's decimal division rounds its quotient to a limited scale before a
     second ``round`` would, which can move a last digit.  Working on the
-    unscaled integers with integral division gives the exactly rounded value:
+    unscaled integers gives the exactly rounded value:
     ``q = round(n * 10^(den_scale - num_scale + scale) / d)``, then
-    ``q * 10^-scale``.  ``num`` and ``den`` are column names.
+    ``q * 10^-scale``.  The remainder is taken off before dividing, so that the
+    quotient is whole and stays a decimal; ``div`` would return a long, which
+    amounts of a hundred thousand million do not fit at 8 places.  ``num`` and
+    ``den`` are column names.
     """
     n = f"CAST(`{num}` * {10 ** num_scale} AS DECIMAL(38,0))"
     d = f"CAST(`{den}` * {10 ** den_scale} AS DECIMAL(38,0))"
     shift = 10 ** (den_scale - num_scale + scale)
     sign = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -1 ELSE 1 END)"
-    q = f"({sign} * ((2 * abs({n}) * {shift} + abs({d})) div (2 * abs({d}))))"
+    twice = f"CAST(2 * abs({n}) * {shift} + abs({d}) AS DECIMAL(38,0))"
+    by = f"CAST(2 * abs({d}) AS DECIMAL(38,0))"
+    q = f"({sign} * (({twice} - {twice} % {by}) / {by}))"
     unit = f"CAST('{1 / 10 ** scale:.{scale}f}' AS DECIMAL({scale + 1},{scale}))"
-    return F.expr(f"CASE WHEN {d} = 0 THEN NULL ELSE CAST({q} AS DECIMAL(18,0)) * {unit} END")
+    return F.expr(f"CASE WHEN {d} = 0 THEN NULL ELSE CAST({q} AS DECIMAL({36 - scale},0)) * {unit} END")
 
 
 def ratio_half_up(num: str, num_scale: int, den: str, den_scale: int, places: int) -> Column:

@@ -25,10 +25,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import decimal_ratio_half_up
+from tidewater.operators.dimensions import read_if_exists
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.keys import max_key, with_unique_keys
 from tidewater.sinks.partitioned import replace_slices
-from tidewater.session import read_table, work_dir
+from tidewater.session import read_table, stored, work_dir
 from tidewater.sources import fs
 from tidewater.sources.staged import LINEAGE, ORDER_FIELDS, READERS
 
@@ -84,17 +85,20 @@ def _cast(field: str) -> Column:
     value = text.try_cast(FIELD_TYPES[field])
     if FIELD_TYPES[field] == "string":
         return value
-    # A cast rounds what does not fit the type; such a number has not converted.
-    exact = text.try_cast("decimal(38,18)") == value.cast("decimal(38,18)")
-    return F.when(exact, value)
+    # A cast rounds what does not fit the type; such a number has not converted.  Plain numbers are told by
+    # their text, as no decimal holds 38 digits and a fraction; others, as 1e3, by a wider cast.
+    places = FIELD_TYPES[field].rstrip(")").split(",")[1] if "," in FIELD_TYPES[field] else 0
+    plain = text.rlike(rf"^\s*[+-]?\d*(\.\d{{0,{places}}}0*)?\s*$")
+    exact = text.try_cast("decimal(38,18)") == value.try_cast("decimal(38,18)")
+    return F.when(plain | exact, value)
 
 
 def _failed(field: str) -> Column:
     return _normalised(field).isNotNull() & _cast(field).isNull()
 
 
-def bad_fields(raw: DataFrame) -> DataFrame:
-    """One row per staged field that fails to cast to its declared type."""
+def rejected_rows(raw: DataFrame) -> DataFrame:
+    """Staged rows with fields that fail to cast, each with those fields and its order day, if that can be read."""
     failures = F.array(
         *[
             F.when(_failed(f), F.struct(F.lit(f).alias("failed_field"), F.col(f).alias("raw_value")))
@@ -102,11 +106,15 @@ def bad_fields(raw: DataFrame) -> DataFrame:
         ]
     )
     flagged = raw.select(
-        "source_country", "stg_file_name", "stg_row_number", F.filter(failures, lambda x: x.isNotNull()).alias("_f")
-    )
-    return flagged.where(F.size("_f") > 0).select(
-        "source_country", "stg_file_name", "stg_row_number", F.inline("_f")
+        "source_country", _cast("order_date").alias("order_dt"), "stg_file_name", "stg_row_number",
+        F.filter(failures, lambda x: x.isNotNull()).alias("failed_fields"),
     )
+    return flagged.where(F.size("failed_fields") > 0)
+
+
+def bad_fields(raw: DataFrame) -> DataFrame:
+    """One row per staged field that fails to cast to its declared type."""
+    return rejected_rows(raw).select("source_country", "stg_file_name", "stg_row_number", F.inline("failed_fields"))
 
 
 def typed_orders(raw: DataFrame) -> DataFrame:
@@ -143,27 +151,31 @@ def source_table_path(warehouse: str, country: str) -> str:
     return f"{warehouse.rstrip('/')}/source/{country.lower()}_sales_order"
 
 
-def append_with_keys(spark: SparkSession, typed: DataFrame, table_path: str) -> DataFrame:
-    """Append typed orders to a source table, keys continuing after its current maximum."""
-    existing = spark.read.parquet(table_path) if fs.exists(spark, f"{table_path}/_SUCCESS") else None
-    keyed = with_unique_keys(typed, "sales_order_key", max_key(existing, "sales_order_key"))
-    keyed.select(*SOURCE_COLUMNS).write.mode("append").parquet(table_path)
-    return spark.read.parquet(table_path)
-
-
 def load_history_path(table_path: str) -> str:
     return f"{table_path.rstrip('/')}_load_history"
 
 
+def rejected_path(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}_rejected"
+
+
+def _of_new_files(spark: SparkSession, rows: DataFrame, table_path: str) -> DataFrame:
+    """``rows`` of staged files that the table at ``table_path`` doesn't name yet."""
+    known = read_if_exists(spark, table_path)
+    return rows if known is None else rows.join(known.select("stg_file_name").distinct(), "stg_file_name", "left_anti")
+
+
 def stage_load(spark: SparkSession, staging_root: str, warehouse: str) -> DataFrame:
     """Load every region's staged subtree into its source table; returns the rows loaded now.
 
-    Each source table keeps a load history of the staged file names it has
-    taken in.  Files already in the history are skipped, so rerunning a load
-    over the same staging area adds nothing, while newly landed files (a
-    re-sent day arrives under a new name) are loaded.  The history is taken
-    from the rows just appended (a column-pruned read), after them, so an
-    interrupted load is completed by the next run without duplicates.
+    Each source table keeps a load history of the staged files it has taken
+    in, with their number of rows.  Files already in the history are skipped, so
+    rerunning a load over the same staging area adds nothing, while newly landed
+    files (a re-sent day arrives under a new name) are loaded.  A file counts as
+    loaded even if all its rows are rejected; rejected rows are kept beside the
+    table with the fields that failed.  The history is written last, and a file
+    that the table or the rejected rows name already is not appended there
+    again, so an interrupted load is completed by the next run without duplicates.
     """
     loaded = []
     for country, fmt in SOURCE_FORMATS.items():
@@ -171,18 +183,16 @@ def stage_load(spark: SparkSession, staging_root: str, warehouse: str) -> DataFr
             continue
         raw = READERS[fmt](spark, staging_root, country)
         path = source_table_path(warehouse, country)
-        history = load_history_path(path)
-        if fs.has_data(spark, history):
-            raw = raw.join(spark.read.parquet(history).select("stg_file_name"), "stg_file_name", "left_anti")
-        before = spark.read.parquet(path).select("stg_file_name", "stg_row_number") if fs.has_data(spark, path) else None
-        if before is not None:
-            # rows of files whose load was interrupted before the history was written
-            raw = raw.join(before.select("stg_file_name").distinct(), "stg_file_name", "left_anti")
-        table = append_with_keys(spark, typed_orders(raw), path)
-        if before is not None:
-            table = table.join(before, ["stg_file_name", "stg_row_number"], "left_anti")
-        table.select("stg_file_name", "stg_last_modified").distinct().write.mode("append").parquet(history)
-        loaded.append(table.select(*SOURCE_COLUMNS))
+        raw = stored(_of_new_files(spark, raw, load_history_path(path)), "new-order-rows")
+        files = raw.groupBy("stg_file_name").agg(F.max("stg_last_modified").alias("stg_last_modified"), F.count(F.lit(1)).alias("staged_rows"))
+        typed = _of_new_files(spark, typed_orders(raw), path)
+        keyed = with_unique_keys(typed, "sales_order_key", max_key(read_if_exists(spark, path), "sales_order_key"))
+        keyed = stored(keyed.select(*SOURCE_COLUMNS), "new-orders")
+        rejected = _of_new_files(spark, rejected_rows(raw), rejected_path(path))
+        if not raw.isEmpty():
+            for rows, table in ((keyed, path), (rejected, rejected_path(path)), (files, load_history_path(path))):
+                rows.write.mode("append").parquet(table)
+        loaded.append(keyed)
     out = loaded[0]
     for df in loaded[1:]:
         out = out.unionByName(df)
@@ -212,6 +222,11 @@ def load_exchange_rates(raw: DataFrame) -> DataFrame:
     return checked.select("rate_date", *rates)
 
 
+def unreadable_rates(raw: DataFrame) -> DataFrame:
+    """Rate rows whose day can't be read."""
+    return raw.where(F.try_to_date(F.col("rate_date"), "dd/MM/yyyy").isNull())
+
+
 def read_exchange_rate_csv(spark: SparkSession, path: str) -> DataFrame:
     """The rate file as text columns (rate_date dd/MM/yyyy and one column per currency)."""
     schema = "rate_date string, usd2usd string, usd2inr string, usd2eu string"
@@ -297,11 +312,15 @@ def curated_table_path(warehouse: str, country: str) -> str:
     return f"{warehouse.rstrip('/')}/curated/{country.lower()}_sales_order"
 
 
+def replace_curated(curated: DataFrame, warehouse: str, country: str) -> None:
+    """Replace the order-day slices that ``curated`` carries in the region's curated table."""
+    replace_slices(curated, curated_table_path(warehouse, country), ["order_dt"])
+
+
 def write_curated(spark: SparkSession, curated: DataFrame, warehouse: str, country: str) -> DataFrame:
-    """Replace the order-day slices this load carries in the region's curated table."""
-    path = curated_table_path(warehouse, country)
-    replace_slices(curated, path, ["order_dt"])
-    return spark.read.parquet(path).select(*CURATED_COLUMNS)
+    """As :func:`replace_curated`; returns the region's whole curated table."""
+    replace_curated(curated, warehouse, country)
+    return spark.read.parquet(curated_table_path(warehouse, country)).select(*CURATED_COLUMNS)
 
 
 def curate_all(spark: SparkSession, orders: DataFrame, rates: DataFrame, warehouse: str) -> DataFrame:
@@ -428,7 +447,7 @@ def _usd_sql(amount: str, rate: str) -> str:
     a = f"({amount} * 100)::HUGEINT"
     r = f"({rate} * 10000000)::HUGEINT"
     q = f"(sign({a}) * sign({r}) * ((2 * abs({a}) * 10000000000000 + abs({r})) // (2 * abs({r}))))"
-    return f"CASE WHEN {r} = 0 THEN NULL ELSE ({q}::DECIMAL(18,0) * 0.00000001::DECIMAL(9,8))::DECIMAL(23,8) END"
+    return f"CASE WHEN {r} = 0 THEN NULL ELSE ({q}::DECIMAL(28,0) * 0.00000001::DECIMAL(9,8))::DECIMAL(23,8) END"
 
 
 CONVERT_TO_USD_SQL = f"""
