@@ -21,6 +21,8 @@ sides are broadcast after a row-count check.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from tidewater.operators.dimensions import read_if_exists
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.keys import max_key, with_unique_keys
 from tidewater.sinks.partitioned import replace_slices
-from tidewater.session import read_table, stored, work_dir
+from tidewater.session import read_table, side_by_side, stored, work_dir
 from tidewater.sources import fs
 from tidewater.sources.staged import LINEAGE, ORDER_FIELDS, READERS
 
@@ -177,12 +179,9 @@ def stage_load(spark: SparkSession, staging_root: str, warehouse: str) -> DataFr
     that the table or the rejected rows name already is not appended there
     again, so an interrupted load is completed by the next run without duplicates.
     """
-    loaded = []
-    for country, fmt in SOURCE_FORMATS.items():
-        if not fs.exists(spark, f"{staging_root.rstrip('/')}/source={country}/format={fmt}"):
-            continue
-        raw = READERS[fmt](spark, staging_root, country)
+    def load(country: str) -> DataFrame:
         path = source_table_path(warehouse, country)
+        raw = READERS[SOURCE_FORMATS[country]](spark, staging_root, country)
         raw = stored(_of_new_files(spark, raw, load_history_path(path)), "new-order-rows")
         files = raw.groupBy("stg_file_name").agg(F.max("stg_last_modified").alias("stg_last_modified"), F.count(F.lit(1)).alias("staged_rows"))
         typed = _of_new_files(spark, typed_orders(raw), path)
@@ -192,11 +191,10 @@ def stage_load(spark: SparkSession, staging_root: str, warehouse: str) -> DataFr
         if not raw.isEmpty():
             for rows, table in ((keyed, path), (rejected, rejected_path(path)), (files, load_history_path(path))):
                 rows.write.mode("append").parquet(table)
-        loaded.append(keyed)
-    out = loaded[0]
-    for df in loaded[1:]:
-        out = out.unionByName(df)
-    return out
+        return keyed
+
+    staged = [c for c, fmt in SOURCE_FORMATS.items() if fs.exists(spark, f"{staging_root.rstrip('/')}/source={c}/format={fmt}")]
+    return reduce(DataFrame.unionByName, side_by_side(load, staged))
 
 
 def load_exchange_rates(raw: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from tidewater.operators.ranking import top_k_per_group
 from tidewater.plans import sales
 from tidewater.plans.analytics import new_product_buyers, period_change_pct
 from tidewater.plans.reference_sql import ratio_half_up_sql
-from tidewater.session import work_dir
+from tidewater.session import side_by_side, work_dir
 from tidewater.sinks.partitioned import replace_slices
 
 ACTIVE_FLAG = "Y"
@@ -231,14 +231,15 @@ def load_fact(spark: SparkSession, orders: DataFrame, dims: dict[str, DataFrame]
 def load_star(spark: SparkSession, curated: DataFrame, warehouse: str) -> dict[str, DataFrame]:
     """Load dimensions, then the fact, from curated orders of all regions (exact duplicates removed)."""
     orders = curated.select(*sales.CURATED_COLUMNS).distinct().checkpoint(eager=True)
-    dims = {
-        "date": load_date_dim(spark, orders, warehouse),
-        "region": load_region_dim(spark, orders, warehouse),
-        "product": load_product_dim(spark, orders, warehouse),
-        "promo_code": load_promo_code_dim(spark, orders, warehouse),
-        "customer": load_customer_dim(spark, orders, warehouse),
-        "payment": load_payment_dim(spark, orders, warehouse),
+    loaders = {
+        "date": load_date_dim,
+        "region": load_region_dim,
+        "product": load_product_dim,
+        "promo_code": load_promo_code_dim,
+        "customer": load_customer_dim,
+        "payment": load_payment_dim,
     }
+    dims = dict(zip(loaders, side_by_side(lambda load: load(spark, orders, warehouse), loaders.values()), strict=True))
     fact = load_fact(spark, orders, dims, warehouse)
     return {**dims, "fact": fact}
 

@@ -11,10 +11,24 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+T = TypeVar("T")
+R = TypeVar("R")
+
+
+def side_by_side(job: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
+    """``job`` for each input at once, in order of the inputs: small jobs on separate tables share the cluster."""
+    inputs = list(inputs)
+    with ThreadPoolExecutor(max(1, len(inputs))) as pool:
+        return list(pool.map(job, inputs))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, creating a local one only if unset."""
     sc = spark.sparkContext
