@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.codecs import base64_one_line, strict_base64_decode
-from tidewater.operators.changes import apply_changes, live_rows
+from tidewater.operators.changes import apply_changes, change_versions, live_rows
 from tidewater.session import read_table
 
 IMAGE = T.StructType(
@@ -241,3 +241,15 @@ def run_cdc_replica_apply(spark: SparkSession, root: str) -> DataFrame:
 def run_cdc_envelope_encode(spark: SparkSession, root: str) -> DataFrame:
     decoded = decode_envelopes(read_table(spark, root, "person_changes")).where(F.col("status") == "ok")
     return encode_envelopes(decoded)
+
+
+def person_history(decoded: DataFrame) -> DataFrame:
+    """Every version of each person, with file and line of the change that began it and of the one that ended it."""
+    versions = change_versions(change_events(decoded), "PersonID", ["FullName", "City"], "_seq")
+    began = [F.col("began.file_name").alias("from_file"), F.col("began.line_no").alias("from_line")]
+    ended = [F.col("ended.file_name").alias("to_file"), F.col("ended.line_no").alias("to_line")]
+    return versions.select("PersonID", "FullName", "City", *began, *ended)
+
+
+def run_cdc_person_history(spark: SparkSession, root: str) -> DataFrame:
+    return person_history(decode_envelopes(read_table(spark, root, "person_changes")))
