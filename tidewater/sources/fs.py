@@ -37,6 +37,12 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().toString() for s in fs.listStatus(jpath) if s.isFile()]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path`` (0 when it does not exist)."""
+    fs, jpath = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(jpath).getLength()) if fs.exists(jpath) else 0
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (markers, manifests) atomically enough for one writer."""
     fs, jpath = _fs_and_path(spark, path)
