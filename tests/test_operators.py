@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tidewater.operators.changes import apply_changes, live_rows
+from tidewater.operators.joins import broadcast_if_small, table_bytes
 from tidewater.operators.keys import with_dense_keys, with_unique_keys
 from tidewater.operators.lineage import with_text_lineage
 from tidewater.operators.ranking import top_fraction_approx, top_fraction_by_rank, top_k_global, top_k_per_group
@@ -108,6 +109,25 @@ def test_top_fraction_equals_brute_force(spark):
         assert got == brute_top_fraction(rows, frac)
 
 
+def test_equal_scores_are_ranked_as_one_row(spark):
+    rows = [("same", 5.0)] * 3000 + [("same", 7.0)] * 10
+    df = spark.createDataFrame(rows, "g string, s double")
+    assert top_fraction_by_rank(df, "g", "s", Decimal("0.001"), "rank").count() == 10
+    top = top_fraction_by_rank(df, "g", "s", Decimal("0.1"), "rank")
+    assert {(r["s"], r["rank"]): r["count"] for r in top.groupBy("s", "rank").count().collect()} == {(7.0, 1): 10, (5.0, 11): 3000}
+
+
+def test_tables_are_broadcast_by_their_bytes(spark):
+    """A few rows with long values are too large; the join gives the same rows either way."""
+    wide = spark.createDataFrame([(i, "x" * 1000, [("y" * 500, 1)], {"k": "z" * 500}) for i in range(5)], "id long, a string, b array<struct<c:string,d:int>>, e map<string,string>")
+    assert 10_000 <= table_bytes(wide) <= 12_000
+    rows = spark.range(20).withColumnRenamed("id", "n")
+    plans = [rows.join(broadcast_if_small(wide, size), F.col("n") == F.col("id")) for size in (20_000, 5_000)]
+    assert [p.count() for p in plans] == [5, 5]
+    assert [p._jdf.queryExecution().analyzed().toString().count("broadcast") for p in plans] == [1, 0]
+    assert table_bytes(wide.limit(0)) == 0
+
+
 def test_top_fraction_approx_within_bounds(spark):
     rng = random.Random(11)
     rows = [(rng.choice(["x", "y"]), rng.random() * 1000) for _ in range(20000)]
