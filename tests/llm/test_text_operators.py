@@ -7,8 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tidewater.llm import byte_repeats, exact_copies, fingerprints, languages, mixing, near_copies, packing, passages, quality, web_archives
+from tidewater.llm import anchors, byte_repeats, exact_copies, fingerprints, languages, mixing, near_copies, packing, passages, quality, web_archives
 from tidewater.llm.tables import alternating_weights
+from tidewater.operators import joins
 
 SCHEMA = "doc_id long, text string, lang string, source string, bucket string, _id long"
 
@@ -39,11 +40,19 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+@pytest.fixture(params=["sent to every task", "joined"])
+def either_way(request, monkeypatch):
+    """Runs a test with lookup tables broadcast, and again with none small enough for that."""
+    if request.param == "joined":
+        monkeypatch.setattr(anchors, "MAX_SHIPPED_ANCHORS", 0)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+
+
 def by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
 
 
-def test_exact_copies_keep_the_largest_id(spark, docs, nothing, texts):
+def test_exact_copies_keep_the_largest_id(docs, nothing, texts, either_way):
     found = by_id(exact_copies.exact_copies(docs, capacity=3))
     counts = Counter(t or "" for t in texts)
     for i, text in enumerate(texts, 1):
@@ -57,7 +66,7 @@ def test_exact_copies_keep_the_largest_id(spark, docs, nothing, texts):
     assert exact_copies.drop_copies(nothing).count() == 0
 
 
-def test_near_copies_match_all_pairs(docs, nothing, texts):
+def test_near_copies_match_all_pairs(docs, nothing, texts, either_way):
     def shingles(text):
         words = (text or "").lower().split()
         return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
@@ -119,7 +128,7 @@ def test_similar_sets_search_equals_comparison_of_all():
     assert linked(near_copies.similar_sets(sets)) == linked(every)
 
 
-def test_passages_of_earlier_documents_go(docs, nothing, texts):
+def test_passages_of_earlier_documents_go(docs, nothing, texts, either_way):
     first = {}
     split = [(t or "").split() for t in texts]
     for i, words in enumerate(split):
@@ -134,7 +143,7 @@ def test_passages_of_earlier_documents_go(docs, nothing, texts):
     assert passages.without_passages(nothing).count() == 0
 
 
-def test_repeated_strings_go_wherever_they_are(docs, nothing, texts):
+def test_repeated_strings_go_wherever_they_are(docs, nothing, texts, either_way):
     data = [(t or "").encode() for t in texts]
     found_at = Counter(d[j : j + 200] for d in data for j in range(len(d) - 199))
     found = by_id(byte_repeats.without_repeats(docs))
@@ -211,6 +220,15 @@ def test_single_words_get_the_ids_of_the_whole_tokenizer():
         assert np.frombuffer(words[word.encode()], np.uint16).tolist() == whole.encode(word, add_special_tokens=False).ids, word
 
 
+def test_remembered_words_are_bounded_by_their_bytes():
+    from tokenizers import Tokenizer
+
+    words = packing.WordTokens(Tokenizer.from_file(packing.tokenizer_file()), np.uint16, limit=20_000)
+    ids = [words[("\u6f22\u5b57" * 200 + str(i)).encode()] for i in range(40)]
+    assert words.held <= 20_000 and len(words) < 20
+    assert ids[3] == words[("\u6f22\u5b57" * 200 + "3").encode()]
+
+
 def test_hilbert_neighbours_touch():
     points = np.array([(x, y, z) for x in range(8) for y in range(8) for z in range(8)])
     order = points[np.argsort(packing.hilbert_keys(points, 3))]
@@ -232,6 +250,11 @@ def test_archives_round_trip(spark):
         assert found[page_id]["payload"] is None or bytes(found[page_id]["payload"]) == payload
 
 
+def test_archive_folders_of_object_stores_are_understood():
+    paths = {"s3a://b/a.warc.gz": "s3://b/a.warc.gz", "file:///x/y": "/x/y", "file:/x": "/x", "hdfs://n/x": "hdfs://n/x"}
+    assert {p: web_archives.storage_address(p) for p in paths} == paths
+
+
 def test_languages_are_told_apart(spark, docs):
     vocabularies = {lang: sentence(seed, 80).split() for lang, seed in (("v", 100), ("c", 200))}
     rows = [(i, " ".join(random.Random(i).choices(vocabularies[lang], k=60)), lang) for i, lang in enumerate(["v", "c"] * 30)]
@@ -244,11 +267,20 @@ def test_languages_are_told_apart(spark, docs):
 
 
 def test_languages_are_learned_from_whole_texts(spark):
-    openings = {"v": "0123 " * 300, "c": "menu login " * 150}
-    rows = [(i, openings[lang] + sentence(i, 400).replace("a", lang), lang) for i, lang in enumerate(["v", "c"] * 5)]
+    rows = [(i, "0123 " * 300 + f"{sentence(i, 400)} {lang * 9}", lang) for i, lang in enumerate(["v", "c"] * 5)]
     samples = languages.language_samples(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    assert sorted(samples) == ["c", "v"]
-    assert samples["c"].count(b"menu") < len(samples["c"].split()) * 0.4
+    for lang, sample in samples.items():
+        want = {" " + text.lstrip("0123 ") for _, text, of in rows if of == lang}
+        assert set(sample.decode().split("\n")) == want
+
+
+def test_vowel_signs_stay_in_their_words_and_narrow_leads_are_rejected(spark):
+    df = spark.createDataFrame([(1, "\u0939\u093f\u0928\u094d\u0926\u0940 Caf\u00e9, 12 e\u0301t\u00e9!")], "doc_id long, text string")
+    assert df.select(languages.plain_words(df["text"])).first()[0].split() == ["\u0939\u093f\u0928\u094d\u0926\u0940", "caf\u00e9", "e\u0301t\u00e9"]
+    samples = {"a": sentence(1, 300).encode(), "b": sentence(2, 300).encode()}
+    texts = spark.createDataFrame([(1, sentence(1, 300)), (2, sentence(1, 150) + " " + sentence(2, 150))], "doc_id long, text string")
+    found = by_id(languages.identify_languages(texts, samples, min_margin=0.3))
+    assert (found[1]["lang_pred"], found[2]["lang_pred"]) == ("a", languages.UNKNOWN)
 
 
 def test_quality_learns_from_examples(spark, docs):

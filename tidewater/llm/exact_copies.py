@@ -19,6 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.storage import stored
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.session import work_dir
 
@@ -123,7 +124,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return docs[id_col].eqNullSafe(other["_id"]) & (digest == other["_sha"])
 
     keys = report.select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha"), "kept", "group_size")
-    losers = keys.where(~F.col("kept")).select("_id", "_sha").distinct()
+    losers = stored(keys.where(~F.col("kept")).select("_id", "_sha").distinct(), "losers")
     kept = docs.join(broadcast_if_small(losers), same(losers), "left_anti")
     repeated = keys.where("kept AND group_size > 1").groupBy("_id", "_sha").count().where("count > 1").select("_id", "_sha")
     if repeated.isEmpty():

@@ -8,8 +8,6 @@ as small, the document can be rejected.
 
 from __future__ import annotations
 
-import math
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,56 +17,37 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import chunks
 
-SAMPLE_DOCUMENTS = 256
-SAMPLE_CHARACTERS = 1000
-PIECES = 4
+SAMPLE_DOCUMENTS = 128
 LEVEL = 3
 UNKNOWN = "und"
 
 
-_OTHER = re.compile(r"[\W\d_]+")
-
-
-def plain_words(text: str) -> bytes:
-    """The text's letters in lower case, all else as single blanks: case and markup say nothing of a language."""
-    return _OTHER.sub(" ", text.lower()).encode()
-
-
-def _spread(text: Column, characters: int) -> Column:
-    """About ``characters`` of a text: one piece from a seeded place in each of ``PIECES`` equal parts, or all of a shorter text."""
-    size, part, seed = math.ceil(characters / PIECES), F.length(text) / PIECES, F.xxhash64(text)
-    shifts = [F.pmod(F.xxhash64(F.lit(i), seed), F.lit(2**20)) / 2**20 for i in range(PIECES)]
-    starts = [F.floor(part * i + shift * F.greatest(part - size, F.lit(0))).cast("int") + 1 for i, shift in enumerate(shifts)]
-    return F.when(F.length(text) <= characters, text).otherwise(F.concat_ws(" ", *[F.substring(text, start, F.lit(size)) for start in starts]))
+def plain_words(text: Column) -> Column:
+    """The text's letters, with their vowel signs and accents, in lower case and all else as single blanks: case and markup say nothing of a language."""
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " ")
 
 
 def language_samples(
-    examples: DataFrame,
-    documents: int = SAMPLE_DOCUMENTS,
-    characters: int = SAMPLE_CHARACTERS,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    lang_col: str = "lang",
+    examples: DataFrame, documents: int = SAMPLE_DOCUMENTS, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
 ) -> dict[str, bytes]:
     """Dictionary text of each language in ``examples``.
 
-    The sample is bounded: at most ``documents`` seeded choices per language,
-    ``characters`` of each, taken from places throughout its letters, so that
-    what texts open with does not stand for them.  Rows without a letter or
-    language are left out, and repeated texts count once.
+    The sample is bounded by rows: at most ``documents`` seeded choices per
+    language, each taken whole.  Rows without a letter or language are left out,
+    and repeated texts count once.  Longer texts come first, as the compressor
+    knows the end of a large dictionary best.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(1), "id"), "text")
+    order = Window.partitionBy("lang").orderBy("place", "id")
     chosen = (
         examples.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-        .select(F.col(id_col).alias("id"), F.regexp_replace(text_col, r"[^\p{L}]+", " ").alias("letters"), F.col(lang_col).alias("lang"))
-        .select("id", _spread(F.col("letters"), characters).alias("text"), "lang")
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= documents)
+        .select(F.col(lang_col).alias("lang"), F.xxhash64(F.lit(1), id_col, text_col).alias("place"), F.col(id_col).alias("id"), plain_words(F.col(text_col)).alias("words"))
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= documents)
     )
-    samples: dict[str, list[bytes]] = {}
-    for row in chosen.orderBy("lang", "place").collect():
-        samples.setdefault(row["lang"], []).append(plain_words(row["text"]))
-    return {lang: b"\n".join(dict.fromkeys(texts)) for lang, texts in samples.items()}
+    samples: dict[str, set[bytes]] = {}
+    for row in chosen.select("lang", "words").toLocalIterator():
+        samples.setdefault(row["lang"], set()).add(row["words"].encode())
+    return {lang: b"\n".join(sorted(texts, key=lambda t: (-len(t), t))) for lang, texts in samples.items()}
 
 
 def identify_languages(
@@ -97,7 +76,7 @@ def identify_languages(
                     found.append(UNKNOWN)
                     scores.append(0.0)
                     continue
-                data = plain_words(text)
+                data = text.encode()
                 sizes = sorted((len(compress(data)), lang) for compress, lang in zip(compressors, languages, strict=True))
                 (best, lang), (second, _), (worst, _) = sizes[0], sizes[min(1, len(sizes) - 1)], sizes[-1]
                 narrow = len(sizes) > 1 and second - best < min_margin * second
@@ -106,6 +85,6 @@ def identify_languages(
             yield pa.RecordBatch.from_arrays([chunk.column("id"), pa.array(found), pa.array(scores)], names=[id_col, "lang_pred", "score"])
 
     rows = docs.select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
+        F.col(id_col).alias("id"), plain_words(F.col(text_col)).alias("text"), F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
     )
     return rows.mapInArrow(classify, f"`{id_col}` {id_kind}, lang_pred string, score double")

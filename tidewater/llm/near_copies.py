@@ -252,7 +252,7 @@ def drop_near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SHINGL
     stay or go together.
     """
     found = _described(docs, percent, size, id_col, text_col)
-    others = found.where("key != keep_key").select(F.col("key").alias("_key")).distinct()
+    others = stored(found.where("key != keep_key").select(F.col("key").alias("_key")).distinct(), "others")
     return docs.join(broadcast_if_small(others), text_key(id_col, text_col) == others["_key"], "left_anti")
 
 
@@ -276,6 +276,7 @@ def _described(docs: DataFrame, percent: int, size: int, id_col: str, text_col:
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key")).alias("first")
     sets = described.where("set_id IS NOT NULL").groupBy("set_id").agg(first, F.count(F.lit(1)).alias("copies"))
     copies = described.join(sets.where("copies > 1"), "set_id").where(F.col("key") != F.col("first.key")).select("key").distinct()
+    copies = stored(copies, "copies")
     distinct = rows.join(broadcast_if_small(copies), "key", "left_anti").select(F.lit(0).cast("long").alias("id"), "key", "text")
 
     candidates = _candidates(distinct, percent, size)

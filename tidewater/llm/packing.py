@@ -30,6 +30,8 @@ SEQUENCE_LENGTH = 4096
 END_OF_TEXT = 2
 DIMENSIONS = 3
 BITS = 16
+CACHE_BYTES = 384 << 20
+ENTRY_BYTES = 170  # what a remembered word takes besides its own bytes
 _MARKS = b"!#$%&*,.:;?@"
 
 
@@ -43,10 +45,13 @@ class WordTokens(dict):
 
     For tokenizers that lower-case and drop white space, so that a text's ids
     are those of its words in turn.  Plain Latin words go straight to the merge
-    model; all others take the tokenizer's whole path.
+    model; all others take the tokenizer's whole path.  Words are forgotten when
+    they fill ``limit`` bytes: in text without blanks a word can be a sentence.
     """
 
-    def __init__(self, tokenizer: Tokenizer, id_type: type):
+    def __init__(self, tokenizer: Tokenizer, id_type: type, limit: int = CACHE_BYTES):
+        super().__init__()
+        self.held, self.limit = 0, limit
         self._whole, self._merge, self._type = tokenizer, tokenizer.model.tokenize, id_type
         self._normal = tokenizer.normalizer.normalize_str
         letters = [chr(c) for c in range(0x80, 0x100) if chr(c).isalpha()]
@@ -67,9 +72,12 @@ class WordTokens(dict):
         return self._keep(word, self._whole.encode(word.decode(), add_special_tokens=False).ids)
 
     def _keep(self, word: bytes, ids: list[int] | bytes) -> bytes:
-        if len(self) >= 2_000_000:
+        found = ids if isinstance(ids, bytes) else np.array(ids, self._type).tobytes()
+        self.held += len(word) + len(found) + ENTRY_BYTES
+        if self.held > self.limit:
             self.clear()
-        self[word] = found = ids if isinstance(ids, bytes) else np.array(ids, self._type).tobytes()
+            self.held = len(word) + len(found) + ENTRY_BYTES
+        self[word] = found
         return found
 
 

@@ -39,9 +39,14 @@ _INDEX = "page_id long, url string, payload_digest string, record_type string, r
 _RECORDS = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 
 
+def storage_address(path: str) -> str:
+    """A Hadoop path as Arrow names it: ``file:/x`` and ``s3a://`` are Hadoop's own."""
+    return re.sub(r"^s3[an]://", "s3://", re.sub(r"^file:/+", "/", path))
+
+
 def _storage(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path and the path within it; understands ``file:/x`` too."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
+    """The file system of a path and the path within it."""
+    return fs.FileSystem.from_uri(storage_address(path))
 
 
 def _arrow_schema(ddl: str) -> pa.Schema:
