@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
+from tidewater.plans import deliveries as D
 from tidewater.plans import sales as S
 from tidewater.plans import warehouse as W
 
@@ -20,6 +21,7 @@ def con(sf001):
         (S.run_exchange_rate_load, S.EXCHANGE_RATE_LOAD_SQL),
         (S.run_latest_file_per_day, S.LATEST_FILE_PER_DAY_SQL),
         (S.run_convert_to_usd, S.CONVERT_TO_USD_SQL),
+        (D.run_resend_changes, D.RESEND_CHANGES_SQL),
         (W.run_sales_total_usd, W.SALES_TOTAL_USD_SQL),
         (W.run_sales_by_country, W.SALES_BY_COUNTRY_SQL),
         (W.run_sales_monthly_pct_change, W.SALES_MONTHLY_PCT_CHANGE_SQL),
