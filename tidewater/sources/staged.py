@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.operators.lineage import FILE_MTIME, FILE_PATH, ROW_NUMBER, with_parquet_lineage, with_text_lineage
+from tidewater.sources import fs
+from tidewater.sources.json_arrays import read_json_arrays, scan_pieces
 
 # The sixteen order fields, in file order, by their plain (source-table) names.
 ORDER_FIELDS = [
@@ -43,6 +45,11 @@ def subtree(root: str, country: str, fmt: str) -> str:
     return f"{root.rstrip('/')}/source={country}/format={fmt}"
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """Most bytes of a file that Spark gives to one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def _finish(df: DataFrame, country: str, names: list[str]) -> DataFrame:
     fields = [F.col(f"`{src}`").alias(dst) for src, dst in zip(names, ORDER_FIELDS)]
     return df.select(
@@ -75,15 +82,19 @@ def read_staged_parquet(spark: SparkSession, root: str, country: str = "US") ->
 
 
 def read_staged_json(spark: SparkSession, root: str, country: str = "FR") -> DataFrame:
-    """Files holding one top-level JSON array of order objects keyed by display name."""
-    scan = (
-        spark.read.schema(_text_schema(DISPLAY_NAMES))
-        .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
-        .option("pathGlobFilter", "*.json")
-        .json(subtree(root, country, "json"))
-    )
-    return _finish(with_text_lineage(scan), country, DISPLAY_NAMES)
+    """Files holding one top-level JSON array of order objects keyed by display name.
+
+    A file that fits in one task's share of input is parsed whole; larger ones
+    are split at their objects, so that many tasks read them.
+    """
+    folder, schema = subtree(root, country, "json"), _text_schema(DISPLAY_NAMES)
+    scan = spark.read.schema(schema).option("multiLine", True).option("mode", "PERMISSIVE").option("pathGlobFilter", "*.json").json(folder)
+    share = split_bytes(spark)
+    if fs.size(spark, folder) <= share:
+        return _finish(with_text_lineage(scan), country, DISPLAY_NAMES)
+    small = with_text_lineage(scan.where(F.col("_metadata.file_size") <= share))
+    large = read_json_arrays(scan_pieces(spark, folder).where(F.col("_metadata.file_size") > share), schema)
+    return _finish(small.unionByName(large), country, DISPLAY_NAMES)
 
 
 READERS = {"csv": read_staged_csv, "parquet": read_staged_parquet, "json": read_staged_json}
