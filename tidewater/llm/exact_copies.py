@@ -1,15 +1,17 @@
-"""Exact copies of texts, and an extendible-hash index of the distinct ones on shared storage.
-
-Copies are settled by grouping rows on the text itself; the index is written
-from the groups, and rows find their entry by address and digest.
-Every distinct text has one entry, addressed by a 64-bit hash of its bytes.
-The address space is halved wherever a bucket would hold more than its
-capacity, so a directory of address prefixes says which bucket holds an
-address.  Writing tasks own ranges of buckets.  Different texts with the same
-address are separate entries.
-
-Copies are counted before they are shuffled, so a text repeated in a third of
-all rows costs each task one entry.  A null text counts as an empty one.
+"""Exact copies of texts, settled in the buckets of an extendible-hash index on shared storage.
+
+A text's address is a 64-bit hash of its bytes.  The address space is halved
+wherever a bucket would hold more addresses than its capacity, so a directory of
+address prefixes says which bucket an address belongs to.  Every row is sent
+through the directory to its bucket, where texts of the same address are told
+apart by their bytes: different ones are separate entries.  The index keeps the
+texts that several rows have, sorted by bucket and address, and rows look
+themselves up by bucket, address and digest.
+
+An address that only one row has needs no comparison, so such texts are not
+moved as long as the list of shared addresses is small enough to send to every
+task.  Copies are counted before they are shuffled, so a text repeated in a
+third of all rows costs each task one entry.  A null text counts as an empty one.
 """
 
 from __future__ import annotations
@@ -20,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.storage import stored
+from tidewater.operators import joins
 from tidewater.operators.joins import broadcast_if_small
-from tidewater.session import work_dir
 
 BUCKET_CAPACITY = 1_000_000
 MAX_DEPTH = 20
@@ -33,11 +35,11 @@ def _digest(text: Column) -> Column:
 
 def _slot(address: Column, depth: int) -> Column:
     """The first ``depth`` bits of an address."""
-    return F.shiftrightunsigned(address, 64 - depth) if depth else F.lit(0).cast("long")
+    return F.shiftrightunsigned(address, 64 - depth)
 
 
-def bucket_directory(entries: DataFrame, capacity: int = BUCKET_CAPACITY) -> tuple[DataFrame, int]:
-    """The directory of an index over ``entries`` (column ``address``), and its depth in bits.
+def bucket_directory(addresses: DataFrame, capacity: int = BUCKET_CAPACITY) -> tuple[DataFrame, int]:
+    """The directory of an index over distinct addresses (column ``address``), and its depth in bits.
 
     Columns: ``slot`` (address prefix of the directory's depth), ``local_depth``
     (prefix length of the slot's bucket: the shortest that keeps the bucket
@@ -45,9 +47,9 @@ def bucket_directory(entries: DataFrame, capacity: int = BUCKET_CAPACITY) -> tup
     directory has at most ``2 ** MAX_DEPTH`` slots; buckets beyond that simply
     grow.
     """
-    n = entries.count()
-    depth = min(MAX_DEPTH, max(0, math.ceil(math.log2(max(n, 1) / capacity)) + 2))
-    slots = entries.groupBy(_slot(F.col("address"), depth).alias("slot")).agg(F.count(F.lit(1)).alias("n"))
+    n = addresses.count()
+    depth = min(MAX_DEPTH, max(1, math.ceil(math.log2(max(n, 1) / capacity)) + 2))
+    slots = addresses.groupBy(_slot(F.col("address"), depth).alias("slot")).agg(F.count(F.lit(1)).alias("n"))
     levels = slots.select("slot", "n", F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("level")).withColumn(
         "prefix", F.expr(f"shiftright(slot, {depth} - level)")
     )
@@ -62,34 +64,35 @@ def bucket_directory(entries: DataFrame, capacity: int = BUCKET_CAPACITY) -> tup
     return directory, depth
 
 
-def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = BUCKET_CAPACITY) -> DataFrame:
-    """Write and reread the index of distinct texts.
+def _in_buckets(rows: DataFrame, directory: DataFrame, depth: int) -> DataFrame:
+    """``rows`` (column ``address``) with the ``bucket`` that the directory names for them."""
+    slots = directory.select("slot", "bucket")
+    return rows.withColumn("slot", _slot(F.col("address"), depth)).join(F.broadcast(slots), "slot").drop("slot")
 
-    Columns: ``bucket``, ``address``, ``digest`` (SHA-256 of the text),
-    ``keep_id`` (largest id with the text; null only if all are) and
-    ``group_size`` (rows with the text).
+
+def build_index(rows: DataFrame, capacity: int = BUCKET_CAPACITY) -> tuple[DataFrame, DataFrame, int]:
+    """Write and reread the index of the texts that several of ``rows`` (``id``, ``text``, ``address``) have.
+
+    Returns the index, its directory and the directory's depth.  Columns of the
+    index: ``bucket``, ``address``, ``digest`` (SHA-256 of the text), ``keep_id``
+    (largest id with the text; null only if all are) and ``group_size`` (rows
+    with the text).
     """
-    spark = docs.sparkSession
-    folder = work_dir(spark, "copies")
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    (
-        docs.select(F.col(id_col).alias("id"), text.alias("text"))
-        .groupBy(F.xxhash64("text").alias("address"), "text")
+    addresses = stored(rows.groupBy("address").agg(F.count(F.lit(1)).alias("n")), "addresses")
+    directory, depth = bucket_directory(addresses, capacity)
+    directory = stored(directory, "directory")
+    shared = addresses.where("n > 1").select("address")
+    if joins.table_bytes(shared) <= joins.MAX_BROADCAST_BYTES:
+        rows = rows.join(F.broadcast(shared), "address", "left_semi")
+    index = (
+        _in_buckets(rows, directory, depth)
+        .groupBy("bucket", "address", "text")
         .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("address", _digest(F.col("text")).alias("digest"), "keep_id", "group_size")
-        .write.parquet(f"{folder}/entries")
-    )
-    entries = spark.read.parquet(f"{folder}/entries")
-    directory, depth = bucket_directory(entries, capacity)
-    (
-        entries.withColumn("slot", _slot(F.col("address"), depth))
-        .join(F.broadcast(directory), "slot")
-        .select("bucket", "address", "digest", "keep_id", "group_size")
-        .repartitionByRange("bucket", "address")
-        .sortWithinPartitions("bucket", "address", "digest")
-        .write.parquet(f"{folder}/index")
+        .where("group_size > 1")
+        .select("bucket", "address", _digest(F.col("text")).alias("digest"), "keep_id", "group_size")
     )
-    return spark.read.parquet(f"{folder}/index")
+    ordered = stored(index, "entries").repartitionByRange("bucket", "address").sortWithinPartitions("bucket", "address", "digest")
+    return stored(ordered, "copies"), directory, depth
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = BUCKET_CAPACITY) -> DataFrame:
@@ -98,16 +101,19 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Columns: ``id_col``, ``keep_id``, ``group_size``, ``kept`` and
     ``text_sha256`` (lower-case hex).  The largest id of a group stays; rows
     that repeat it are all marked as kept (``drop_copies`` leaves one of them).
-    Rows without an id are kept only where the whole group has none.
+    Rows without an id are kept only where the whole group has none.  An empty
+    table gives an empty result; other columns play no part.
     """
-    index = build_index(docs, id_col, text_col, capacity)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("address"), _digest(text).alias("digest"))
-    return rows.join(index, ["address", "digest"]).select(
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("address"))
+    index, directory, depth = build_index(rows, capacity)
+    looked_up = _in_buckets(rows.select("id", "address", _digest(F.col("text")).alias("digest")), directory, depth)
+    alone = F.col("group_size").isNull()
+    return looked_up.join(broadcast_if_small(index), ["bucket", "address", "digest"], "left").select(
         F.col("id").alias(id_col),
-        "keep_id",
-        "group_size",
-        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        F.when(alone, F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
+        (alone | F.col("id").eqNullSafe(F.col("keep_id"))).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
@@ -123,10 +129,10 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     def same(other: DataFrame) -> Column:
         return docs[id_col].eqNullSafe(other["_id"]) & (digest == other["_sha"])
 
-    keys = report.select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha"), "kept", "group_size")
+    keys = stored(report.where("group_size > 1").select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha"), "kept"), "members")
     losers = stored(keys.where(~F.col("kept")).select("_id", "_sha").distinct(), "losers")
     kept = docs.join(broadcast_if_small(losers), same(losers), "left_anti")
-    repeated = keys.where("kept AND group_size > 1").groupBy("_id", "_sha").count().where("count > 1").select("_id", "_sha")
+    repeated = keys.where("kept").groupBy("_id", "_sha").count().where("count > 1").select("_id", "_sha")
     if repeated.isEmpty():
         return kept
     once = docs.join(repeated, same(repeated), "left_semi").dropDuplicates([id_col, text_col])
