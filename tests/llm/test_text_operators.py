@@ -46,6 +46,7 @@ def either_way(request, monkeypatch):
     if request.param == "joined":
         monkeypatch.setattr(anchors, "MAX_SHIPPED_ANCHORS", 0)
         monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+        monkeypatch.setattr(passages, "COMMON_PART", 1)
 
 
 def by_id(df):
@@ -168,6 +169,27 @@ def test_shared_runs_leave_common_marks(spark):
     assert all(r["m"] == [] for r in empty.collect())
 
 
+def test_marks_are_the_smallest_hash_of_every_window(spark, docs, texts):
+    """Against a plain search of all windows, with the hashes of all grams as given; periodic texts hold many ties."""
+    rows = docs.select("doc_id", fingerprints.marks(docs["text"], window=1).alias("grams"), fingerprints.marks(docs["text"]).alias("marks")).collect()
+    for row in rows:
+        grams = [(m >> 32, 2**31 - 1 - (m & (2**32 - 1))) for m in row["grams"]]
+        assert [place for _, place in grams] == list(range(len(grams)))
+        windows = [grams[i : i + fingerprints.WINDOW] for i in range(max(len(grams) - fingerprints.WINDOW + 1, min(len(grams), 1)))]
+        want = {min(window, key=lambda g: (g[0], -g[1])) for window in windows}
+        assert {(m >> 32, 2**31 - 1 - (m & (2**32 - 1))) for m in row["marks"]} == want
+    assert len(rows) == len(texts)
+
+
+def test_text_without_blanks_stays_alike_when_it_shifts(spark):
+    """Made-up strings of Chinese characters, one with a character more at its start."""
+    pick = random.Random(3)
+    text = "".join(chr(0x4E00 + pick.randrange(3000)) for _ in range(400))
+    rows = spark.createDataFrame([(text, "一" + text)], "a string, b string")
+    a, b = (fingerprints.mark_hashes(fingerprints.marks(rows[c])) for c in "ab")
+    assert rows.select(fingerprints.likeness(a, b)).first()[0] > 0.9
+
+
 def test_water_filling_respects_caps():
     assert mixing.water_fill([10, 100, 100], [5, 1, 1], 120, 2) == [20, 50, 50]
     assert mixing.water_fill([10, 0], [1, 1], 500, 2) == [20, 0]

@@ -1,6 +1,7 @@
 """Document fingerprints by winnowing, as plain column expressions.
 
-A text is cut into units (words, long ones in pieces), every run of
+A text is cut into units (words, long ones in pieces; single characters in
+scripts that put no blanks between words), every run of
 ``GRAM`` units is hashed, and of every ``WINDOW`` neighbouring hashes the
 smallest is marked, the rightmost one on ties.  Two texts that share a run of
 ``GRAM + WINDOW - 1`` units therefore share a mark (``guaranteed_units``).
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 GRAM = 4
 WINDOW = 8
-UNIT = r"[^\x20\x09-\x0D]{1,16}"
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+UNIT = rf"[{_UNSPACED}]|[^\x20\x09-\x0D{_UNSPACED}]{{1,16}}"
 _HASH_BITS = 32
 
 
