@@ -3,7 +3,7 @@
 Documents are searched around the anchors that documents with different ids
 share.  Every run of ``length`` words there is hashed, and it is repeated if it
 starts in a document with a smaller id too; neighbouring runs merge into maximal
-passages.  Hashes have 128 bits, so different runs do not meet.  They are grouped
+passages.  Hashes have 96 bits, so different runs do not meet.  They are grouped
 by Spark, and a passage found in a third of all documents is counted where it is
 read and never listed pair by pair: the few runs that common are sent to every
 task, and only rarer ones are joined.
@@ -66,7 +66,8 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_
         of = pa.array(owners)
         yield pa.RecordBatch.from_arrays(
             [
-                *[pa.array(RollingHash(codes).ranges(windows, windows + length).view(np.int64)) for codes in (hashes, mixed(~hashes))],
+                pa.array(RollingHash(hashes).ranges(windows, windows + length).view(np.int64)),
+                pa.array(RollingHash(mixed(~hashes)).ranges(windows, windows + length).astype(np.uint32).view(np.int32)),
                 chunk.column("id").take(of),
                 chunk.column("key").take(of),
                 pa.array((windows - firsts[owners]).astype(np.int32)),
@@ -75,7 +76,7 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_
         )
 
     seeds = repeated_anchors(rows, find, True)
-    runs = stored(with_repeated_anchors(rows, seeds, find, extend, "run long, check long, id long, key long, word int"), "runs")
+    runs = stored(with_repeated_anchors(rows, seeds, find, extend, "run long, check int, id long, key long, word int"), "runs")
     run = ["run", "check"]
     ids = runs.groupBy(run).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count(F.lit(1)).alias("n"))
     first = stored(ids.where("first_id < last_id").select(*run, "first_id", "n"), "first")
