@@ -28,6 +28,16 @@ def test_archive_skips_rewritten_topic_batch(spark, tmp_path):
     assert sorted(r["value"] for r in lines) == ['{"a": 1}', '{"b": [1, 2]}']
 
 
+def test_archive_log_has_no_file_for_each_queue_batch(spark, tmp_path):
+    # made-up topic records of 60 queue batches
+    topic, archive, log, ckpt = (str(tmp_path / n) for n in ("topic", "archive", "log", "ckpt"))
+    rows = [(None, b64(f'{{"n": {i}}}'), i, "m") for i in range(60)]
+    spark.createDataFrame(rows, relay.TOPIC_SCHEMA).coalesce(1).write.parquet(f"{topic}/batch=1")
+    relay.start_topic_to_archive(spark, topic, archive, log, ckpt).awaitTermination()
+    assert sorted(r["batch_id"] for r in relay.read_job_log(spark, log).collect()) == list(range(60))
+    assert sum(name.endswith(".parquet") for _, _, names in os.walk(log) for name in names) < 60
+
+
 def test_replica_stream_survives_restart_and_relanding(spark, tmp_path):
     # made-up change files
     landing = tmp_path / "landing"

@@ -103,18 +103,17 @@ def start_topic_to_archive(
         archived = batch.select("batch_id", "message_id", status.alias("status"), document.alias("document"))
         archived = archived.dropDuplicates(["batch_id", "message_id"]).persist()
         if fs.has_data(spark, log_path):
-            sources = archived.select("batch_id").distinct()
+            first, last = archived.agg(F.min("batch_id"), F.max("batch_id")).first()
             seen = (
                 read_job_log(spark, log_path)
-                .where(F.col("batch") != F.lit(batch_id))
-                .join(sources, "batch_id", "left_semi")
+                .where((F.col("batch") != F.lit(batch_id)) & F.col("batch_id").between(F.lit(first), F.lit(last)))
                 .select("batch_id", "message_id")
             )
             fresh = archived.join(seen, ["batch_id", "message_id"], "left_anti")
         else:
             fresh = archived
         fresh = fresh.persist()
-        fresh.write.mode("overwrite").partitionBy("batch_id").parquet(_batch_dir(log_path, batch_id))
+        fresh.write.mode("overwrite").parquet(_batch_dir(log_path, batch_id))
         fresh.where(F.col("status") == "ok").select("document").write.mode("overwrite").text(
             _batch_dir(archive_path, batch_id)
         )
@@ -129,15 +128,16 @@ def read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(log_path)
 
 
-JOB_LOG_SCHEMA = "message_id string, status string, document string, batch int, batch_id long"
+JOB_LOG_SCHEMA = "batch_id long, message_id string, status string, document string, batch int"
 
 
 def read_job_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The archive log of the two-stage job, partitioned by micro-batch and queue batch id.
+    """The archive log of the two-stage job, partitioned by micro-batch.
 
-    Joining it on ``batch_id`` with a micro-batch's (small) set of batch ids
-    lets dynamic partition pruning skip the other partition folders, so the
+    Queue batches arrive about in order of their ids, so a filter on
+    ``batch_id`` lets Parquet statistics skip the files of the others: the
     de-duplication read grows with the batches a micro-batch carries, not
-    with the whole log.
+    with the whole log.  Queue batches have no folders of their own, as a
+    folder for each would take longer to write than its messages.
     """
     return spark.read.schema(JOB_LOG_SCHEMA).parquet(log_path)
